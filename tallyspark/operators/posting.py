@@ -93,7 +93,8 @@ def create_accounting_events(lines: DataFrame, periods: DataFrame, as_of=lookups
     """One deterministic event id per (batch, document, posting date) among validated interface lines."""
     interface = lines.filter(F.col("tier") == "INTERFACE")
     posting = lookups.assign_open_period(lines, periods, as_of).select("file_name", "posting_date")
-    v = interface.filter(F.col("record_status") == "V").join(posting, "file_name", "left") \
+    v = interface.filter(F.col("record_status") == "V").drop("posting_date", "event_id") \
+        .join(posting, "file_name", "left") \
         .withColumn("document", document_key())
     group = F.struct("batch_number", "document", "posting_date")
     v = v.withColumn("event_id", F.concat(F.lit("EV"), F.sha2(F.to_json(group), 256)))
