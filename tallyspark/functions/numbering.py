@@ -36,3 +36,25 @@ def number_by_key(df: DataFrame, group_cols: list[str], key_col: str, out_col: s
     """Number rows within groups by a unique integer key; chunks are ranges of ``chunk_width`` keys."""
     chunked = df.withColumn("_chunk", F.floor(F.col(key_col) / F.lit(chunk_width)))
     return number_rows(chunked, group_cols, "_chunk", [key_col], out_col).drop("_chunk")
+
+
+def running_sum_by_key(df: DataFrame, group_cols: list[str], key_col: str, value_col: str,
+                       out_col: str = "running_total", chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Cumulative sum of ``value_col`` within groups in order of a unique integer key, chunked.
+
+    Each chunk of ``chunk_width`` keys sums its rows with a window; the chunk
+    totals (one row per chunk) give each chunk's starting offset.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(key_col) / F.lit(chunk_width)))
+    totals = chunked.groupBy(*group_cols, "_chunk").agg(F.sum(value_col).alias("_chunk_total"))
+    before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group_cols, "_chunk"]
+    offsets = totals.withColumn("_offset", F.sum("_chunk_total").over(before)).select(
+        *[F.col(c).alias(f"_o_{c}") for c in keys], "_offset")
+    inner = (Window.partitionBy(*group_cols, "_chunk").orderBy(key_col)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = chunked.withColumn("_in_chunk", F.sum(value_col).over(inner))
+    out = summed.join(offsets, [summed[c].eqNullSafe(offsets[f"_o_{c}"]) for c in keys], "inner") \
+        .drop(*[f"_o_{c}" for c in keys])
+    total = F.col("_in_chunk") + F.coalesce(F.col("_offset"), F.lit(0))
+    return out.withColumn(out_col, total).drop("_chunk", "_in_chunk", "_offset")
