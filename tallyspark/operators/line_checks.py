@@ -33,6 +33,13 @@ FALLBACK_MESSAGES = {
 }
 
 
+# Placeholders of line-level messages and the line values that fill them.
+LINE_MESSAGE_TOKENS = (
+    ("&CAN", "can"), ("&FY", "can_fy"), ("&OC", "object_class"), ("&TCODE", "tcode"),
+    ("&REV", "reverse_code"), ("&TASK", "task_number"), ("&DOC", "_document"),
+)
+
+
 def _first(*rules: tuple[str, Column]) -> Column:
     """The code of the first rule that holds, else NULL."""
     out = F.lit(None).cast("string")
@@ -79,15 +86,17 @@ def validate_lines(lines: DataFrame, projects: DataFrame, ref_values: DataFrame,
     fallback = F.create_map(*[x for k, v in texts.items() for x in (F.lit(k), v)])
     cat_map = catalog.agg(F.map_from_entries(F.collect_list(F.struct("error_code", "message_template"))).alias("_cat"))
     l = l.crossJoin(cat_map)
+    l = l.withColumn("_document", document_key())
     msg = F.transform("codes", lambda c: F.coalesce(F.element_at(F.col("_cat"), c), F.element_at(fallback, c), c))
+    text = derive.fill_tokens(F.array_join(msg, "; "), LINE_MESSAGE_TOKENS)
     failed = F.size("codes") > 0
     immediate = F.col("tcode").isin(*IMMEDIATE_TCODES) | (F.col("batch_number") == IMMEDIATE_BATCH)
     status = F.when(failed, F.lit("E")).when(immediate, F.lit("V")).otherwise(F.lit("N"))
     return l.withColumns({
         "error_code": F.when(failed, F.col("codes")[0]),
-        "error_message": F.when(failed, F.array_join(msg, "; ")),
+        "error_message": F.when(failed, text),
         "record_status": status,
-    }).drop("_cat", "_has_period", "_fund_status", "_oc_code", "_pt_code", "_fund_missing", "_tcode_found")
+    }).drop("_cat", "_document", "_has_period", "_fund_status", "_oc_code", "_pt_code", "_fund_missing", "_tcode_found")
 
 
 def gate_batches(lines: DataFrame, periods: DataFrame, ref_values: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
