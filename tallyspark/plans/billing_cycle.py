@@ -34,18 +34,30 @@ BALANCE_RULES = (
 )
 
 
-def _done(spark: SparkSession, path: str) -> bool:
+def _finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """A finished attempt folder (one holding ``_SUCCESS``) below ``path``, if any."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    for status in sorted(fs.listStatus(base), key=lambda s: s.getPath().getName()):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            return status.getPath().toString()
+    return None
 
 
 def stage(spark: SparkSession, run_dir: str, name: str, build) -> DataFrame:
-    """The stage's table: read it when a finished copy exists, else build, write and read it."""
+    """The stage's table: a finished attempt when one exists, else a new attempt written now.
+
+    Attempts never replace each other, so nothing written earlier is removed.
+    """
     path = os.path.join(run_dir, name)
-    if not _done(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    done = _finished_attempt(spark, path)
+    if done is None:
+        done = os.path.join(path, f"attempt-{uuid.uuid4().hex}")
+        build().write.mode("errorifexists").parquet(done)
+    return spark.read.parquet(done)
 
 
 def _as_interface(promoted: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def write_archive_run(spark: SparkSession, ledger: DataFrame, archive_path: str,
     """Move every interface line to the archive; the new interface folder is empty of them."""
     moved = interface_lines(ledger)
     _append_new(moved, archive_path, existing_archive)
-    moved.limit(0).write.mode("overwrite").parquet(interface_out)
+    moved.limit(0).write.mode("errorifexists").parquet(interface_out)
     return archive_run(ledger)
 
 
@@ -78,7 +78,7 @@ def write_archive_selected(ledger: DataFrame, archive_path: str, interface_out:
     moved = select_for_archive(ledger, status, document, fiscal_year)
     _append_new(moved, archive_path, existing_archive)
     interface_lines(ledger).join(moved.select("detail_id"), "detail_id", "left_anti") \
-        .write.mode("overwrite").parquet(interface_out)
+        .write.mode("errorifexists").parquet(interface_out)
     emptied = result.filter("file_emptied").select("file_name").distinct()
     headers.join(emptied, "file_name", "left_semi").write.mode("append").parquet(headers_archive)
     return result

@@ -60,7 +60,7 @@ def write_credit_dispute_fix(txns: DataFrame, backup_path: str, out_path: str,
     keep = txns.join(fixed.select("transaction_id"), "transaction_id", "left_anti")
     changed = txns.join(fixed.select("transaction_id"), "transaction_id", "left_semi") \
         .drop("dispute_txn_id", "clear_disp_cr_flag").join(fixed, "transaction_id")
-    keep.unionByName(changed).write.mode("overwrite").parquet(out_path)
+    keep.unionByName(changed).write.mode("errorifexists").parquet(out_path)
     return result
 
 

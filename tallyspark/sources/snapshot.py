@@ -2,14 +2,15 @@
 
 A refresh is written as a new version folder below the snapshot folder.  Only
 after the write has finished and the version holds at least one row does a
-small pointer file switch readers to it (written beside, then renamed over the
-old pointer).  An empty refresh keeps the old version and reports warning 1; a
+new pointer file switch readers to it (written hidden, then renamed to a name
+later than every earlier pointer; readers follow the newest).  An empty refresh keeps the old version and reports warning 1; a
 failure while building keeps it and reports 2.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,15 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def current_version(spark: SparkSession, snapshot_dir: str) -> str | None:
+    """The version named by the newest pointer file, or None before the first publish."""
     fs, base, jvm = _hadoop_fs(spark, snapshot_dir)
-    pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if not fs.exists(pointer):
+    if not fs.exists(base):
         return None
-    stream = fs.open(pointer)
+    pointers = sorted(st.getPath().getName() for st in fs.listStatus(base)
+                      if st.isFile() and st.getPath().getName().startswith(POINTER + "."))
+    if not pointers:
+        return None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, pointers[-1]))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine()
@@ -51,17 +56,16 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def _point_to(spark: SparkSession, snapshot_dir: str, version: str) -> None:
+    """Publish ``version``: write a hidden file, then rename it to a new, later pointer name."""
     fs, base, jvm = _hadoop_fs(spark, snapshot_dir)
     tmp = jvm.org.apache.hadoop.fs.Path(base, f".{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(tmp, pointer)
+    stamp = f"{time.time_ns():020d}"
+    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(base, f"{POINTER}.{stamp}.{uuid.uuid4().hex[:8]}"))
 
 
 def publish_snapshot(spark: SparkSession, new: DataFrame, snapshot_dir: str) -> int:

@@ -96,8 +96,8 @@ def write_quarantine(controls: DataFrame, details: DataFrame, ref_values: DataFr
     q = quarantine_invalid_files(controls, details, ref_values)
     q.write.mode("append").partitionBy("record_kind").parquet(archive_path)
     bad = q.select("file_name").distinct()
-    controls.join(bad, "file_name", "left_anti").write.mode("overwrite").parquet(controls_out)
-    details.join(bad, "file_name", "left_anti").write.mode("overwrite").parquet(details_out)
+    controls.join(bad, "file_name", "left_anti").write.mode("errorifexists").parquet(controls_out)
+    details.join(bad, "file_name", "left_anti").write.mode("errorifexists").parquet(details_out)
     return q.count()
 
 
@@ -107,7 +107,7 @@ def write_promotion(controls: DataFrame, details: DataFrame, projects: DataFrame
     p = promote_staged_details(controls, details, projects)
     p.write.mode("append").partitionBy("file_name").parquet(interface_path)
     done = p.select("record_id")
-    details.join(done, "record_id", "left_anti").write.mode("overwrite").parquet(details_out)
+    details.join(done, "record_id", "left_anti").write.mode("errorifexists").parquet(details_out)
     return p.count()
 
 

@@ -9,8 +9,8 @@ results:
   twice.
 * Running totals (balances, error counts, file verdicts) are stateful
   aggregates in update mode.  Each micro-batch writes its changed rows to its
-  own ``batch_id=N`` folder, overwriting that folder on a replay; readers take
-  the row of the highest batch per key.  State lives in the state store (the
+  own ``batch_id=N/attempt=...`` folder (a replay adds an identical attempt);
+  readers take the row of the highest batch per key.  State lives in the state store (the
   RocksDB provider keeps large key sets off the JVM heap).
 """
 
@@ -53,8 +53,10 @@ def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 def _batch_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_path, f"batch_id={batch_id}"))
+        # A replayed batch writes the same rows again into a new attempt folder;
+        # readers take one row per key, so a replay changes nothing.
+        batch.write.mode("errorifexists").parquet(
+            os.path.join(out_path, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}"))
     return write
 
 
@@ -71,8 +73,8 @@ def start_update_stream(df: DataFrame, out_path: str, checkpoint: str, available
 def latest_rows(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
     """Current value per key: the row written by the highest micro-batch."""
     rows = spark.read.parquet(out_path)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    g = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    values = [c for c in rows.columns if c not in keys and c not in ("batch_id", "attempt")]
+    g = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("batch_id", "attempt")).alias("_v"))
     return g.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
