@@ -65,7 +65,7 @@ class WordSequences:
     def __init__(self, length: int = 20):
         if length < 2 * CONTEXT + 1:
             raise ValueError(f"a window must have {2 * CONTEXT + 1} words at least")
-        self.length, self.reach = length, length - 2 * CONTEXT + 1
+        self.length, self.widths = length, (length - 2 * CONTEXT + 1, 1)
         self.letters = blank_separated()
 
     def read(self, data: np.ndarray, rows: np.ndarray) -> Units:
@@ -85,7 +85,7 @@ class WordSequences:
             out[joint], mask[joint] = 0x20, True
             return out[mask], np.concatenate([[0], np.cumsum(mask)])[rows]
 
-        return Units(first, RangeHash(words), pick_anchors(border_names(words), self.margin, self.reach, self.length), keep)
+        return Units(first, RangeHash(words), pick_anchors(border_names(words), self.margin, self.widths[0], self.length), keep)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:

@@ -7,10 +7,10 @@ and the windows that share an anchor form one item.  An item has two keys: the
 units that all its windows contain (`core`) and the whole stretch they span
 (`span`).
 
-1. Cores are counted over the corpus.  A core met once ends the search for all
-   windows of its item.  If every item with a core also has the same span, all
-   their windows are repeats.
-2. Only where one core has several spans are single windows counted.
+Cores are counted over the corpus.  A core met once ends the search for all
+windows of its item.  If every item with a core also has the same span, all their
+windows are repeats.  Only where one core has several spans are the items split
+into smaller ones for the next pass, down to single windows.
 
 Documents are dealt into blocks of bounded size.  A block sends each key once,
 with its count and first place, so a passage that a third of all documents hold
@@ -18,9 +18,10 @@ reaches the task of its key as one row for each block.  Answers go back to the
 block, which has the texts.  Nothing is collected or broadcast.
 
 A unit scheme (see `recompression` and `suffix_order`) says what units and
-anchors are; it has `length`, `reach` (units between the first anchor place of a
-window and the last, plus one), `margin` (the first anchor place in a window)
-and `read(bytes, rows) -> Units`.
+anchors are.  It has `length` (units of a window), `margin` (the first place in a
+window where its anchor may be), `widths` (the most windows in an item, for each
+pass; the first is also the number of places where an anchor may be) and
+`read(bytes, rows) -> Units`.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.sequences import RangeHash, row_slices, strings
@@ -54,11 +55,12 @@ class Units:
 
 @dataclass
 class Items:
-    """Runs of `n` windows from `first` on that share an anchor."""
+    """Runs of `n` windows from `first` on that share an anchor; all of them hold `origin`."""
 
     first: np.ndarray
     n: np.ndarray
     row: np.ndarray
+    origin: np.ndarray
     core: np.ndarray
     span: np.ndarray
 
@@ -85,30 +87,51 @@ def pick_anchors(rank: np.ndarray, margin: int, reach: int, length: int) -> np.n
     return (best & low).astype(np.int64)
 
 
+def keyed(units: Units, length: int, width: int, first, n, row, origin, part) -> Items:
+    """Items of windows that start `part * width` to `(part + 1) * width - 1` units before their origin."""
+    last = origin - part * width
+    return Items(first, n, row, origin, units.hashes.of(last, last - width + 1 + length),
+                 units.hashes.of(first, first + n - 1 + length) + n.astype(np.uint64))
+
+
 def items_of(units: Units, scheme) -> Items:
     """Items of all windows that lie within one row."""
-    length, margin, reach = scheme.length, scheme.margin, scheme.reach
     count = len(units.anchors)
     sizes = np.diff(units.rows)
     row = np.repeat(np.arange(len(sizes)), sizes)[:count]
-    inside = np.arange(count) + length <= units.rows[row + 1]
+    inside = np.arange(count) + scheme.length <= units.rows[row + 1]
     start = inside.copy()
     start[1:] &= (units.anchors[1:] != units.anchors[:-1]) | (row[1:] != row[:-1])
     first = np.flatnonzero(start)
     total = np.concatenate([[0], np.cumsum(inside)])
     n = np.diff(total[np.concatenate([first, [count]])]) if len(first) else np.zeros(0, np.int64)
-    anchor = units.anchors[first]
-    core = units.hashes.of(anchor - margin, anchor - margin - reach + 1 + length)
-    span = units.hashes.of(first, first + n - 1 + length) + n.astype(np.uint64)
-    return Items(first, n, row[first], core, span)
+    return keyed(units, scheme.length, scheme.widths[0], first, n, row[first], units.anchors[first] - scheme.margin, 0)
+
+
+def _runs(n: np.ndarray) -> np.ndarray:
+    """0 .. n - 1 for each n, one after the other."""
+    return np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
 
 
-def _slices(texts: pa.Table, scheme) -> Iterator[tuple[np.ndarray, np.ndarray, Units, Items]]:
-    """(row numbers, document ids, units, items) for each slice of a block."""
+def split(units: Units, x: Items, chosen: np.ndarray, length: int, width: int) -> Items:
+    """Items of up to `width` windows in place of the chosen ones."""
+    x = Items(*(getattr(x, f)[chosen] for f in Items.__dataclass_fields__))
+    nearest, farthest = (x.origin - x.first - x.n + 1) // width, (x.origin - x.first) // width
+    parts = farthest - nearest + 1
+    of = np.repeat(np.arange(len(parts)), parts)
+    part = nearest[of] + _runs(parts)
+    origin, row = x.origin[of], x.row[of]
+    first = np.maximum(x.first[of], origin - (part + 1) * width + 1)
+    end = np.minimum((x.first + x.n)[of], origin - part * width + 1)
+    return keyed(units, length, width, first, end - first, row, origin, part)
+
+
+def _slices(texts: pa.Table, scheme) -> Iterator[tuple[int, np.ndarray, Units, Items]]:
+    """(first row, document ids, units, items) for each slice of a block."""
     ids = texts["doc_id"].fill_null(NO_ID).to_numpy()
     for lo, hi, data, rows in row_slices(texts["text"]):
         units = scheme.read(data, rows)
-        yield np.arange(lo, hi), ids[lo:hi], units, items_of(units, scheme)
+        yield lo, ids[lo:hi], units, items_of(units, scheme)
 
 
 def _summed(block: int, core, key, doc, at) -> pa.Table:
@@ -135,90 +158,76 @@ def _joined(parts: list[tuple], width: int) -> list[np.ndarray]:
     return [np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, kinds[i]) for i in range(width)]
 
 
+def _keys(ids, units: Units, x: Items) -> tuple:
+    return x.core, x.span, ids[x.row], x.first - units.rows[x.row]
+
+
 def _cores(scheme) -> Callable[[pa.Table], pa.Table]:
     def cores(texts: pa.Table) -> pa.Table:
-        parts = [(x.core, x.span, ids[x.row], x.first - units.rows[x.row]) for _, ids, units, x in _slices(texts, scheme)]
+        parts = [_keys(ids, units, x) for _, ids, units, x in _slices(texts, scheme)]
         return _summed(texts["block"][0].as_py(), *_joined(parts, 4))
     return cores
 
 
 class _Answers:
-    """Rows that came back to a block, by key."""
+    """What came back to a block from pass `depth`, by core."""
 
-    def __init__(self, found: pa.Table, kind: int):
-        found = found.filter(pa.array(found["kind"].to_numpy() == kind))
-        key = found["core"].to_numpy().view(np.uint64)
-        order = np.argsort(key)
-        self.key = key[order]
+    def __init__(self, found: pa.Table, depth: int):
+        found = found.filter(pa.array(found["depth"].to_numpy() == depth))
+        core = found["core"].to_numpy().view(np.uint64)
+        order = np.argsort(core)
+        self.core = core[order]
         self.mixed, self.doc, self.at = (found[c].to_numpy()[order] for c in ("mixed", "doc", "at"))
 
-    def look_up(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key is there, and where."""
-        if not len(self.key):
-            return np.zeros(len(key), dtype=bool), np.zeros(len(key), np.int64)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return self.key[at] == key, at
-
-
-def _expand(x: Items, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The single windows of chosen items: their starts and their items."""
-    n = x.n[chosen]
-    item = np.repeat(chosen, n)
-    return x.first[item] + np.arange(len(item)) - np.repeat(np.cumsum(n) - n, n), item
-
-
-def _window_keys(units: Units, x: Items, start, item, length: int) -> np.ndarray:
-    return units.hashes.of(start, start + length) ^ (x.core[item] * np.uint64(3))
+    def sort_out(self, ids, units: Units, x: Items, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Items whose windows are all repeats (not the first ones with `keep_first`), and items to split."""
+        if not len(self.core) or not len(x.core):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.core, x.core), len(self.core) - 1)
+        there, mixed = self.core[at] == x.core, self.mixed[at]
+        whole = there & ~mixed
+        if keep_first:
+            whole &= (self.doc[at] != ids[x.row]) | (self.at[at] != x.first - units.rows[x.row])
+        return np.flatnonzero(whole), np.flatnonzero(there & mixed)
 
 
-def _windows(scheme) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def windows(texts: pa.Table, found: pa.Table) -> pa.Table:
+def _refined(scheme, depth: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Pass `depth`: the items that the passes before left mixed, split."""
+    def refined(texts: pa.Table, found: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return pa.Table.from_batches([], schema=_FOUND_ARROW)
-        cores, parts = _Answers(found, 0), []
+        answers, parts = [_Answers(found, d) for d in range(depth)], []
         for _, ids, units, x in _slices(texts, scheme):
-            there, at = cores.look_up(x.core)
-            start, item = _expand(x, np.flatnonzero(there & cores.mixed[at] if len(cores.key) else there))
-            key = _window_keys(units, x, start, item, scheme.length)
-            parts.append((key, key, ids[x.row[item]], start - units.rows[x.row[item]]))
+            for before, width in zip(answers, scheme.widths[1:]):
+                x = split(units, x, before.sort_out(ids, units, x, False)[1], scheme.length, width)
+            parts.append(_keys(ids, units, x))
         return _summed(texts["block"][0].as_py(), *_joined(parts, 4))
-    return windows
+    return refined
 
 
 def _cleaned(scheme, keep_first: bool, kind: pa.DataType) -> Callable[[pa.Table, pa.Table], pa.Table]:
     schema = pa.schema([("doc_id", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept", kind)])
 
-    def repeated(ids, units: Units, x: Items, cores: _Answers, singles: _Answers) -> np.ndarray:
-        """Starts of the windows to remove."""
-        there, at = cores.look_up(x.core)
-        if not there.any():
-            return np.zeros(0, np.int64)
-        whole = there & ~cores.mixed[at]
-        if keep_first:
-            whole &= (cores.doc[at] != ids[x.row]) | (cores.at[at] != x.first - units.rows[x.row])
-        starts, _ = _expand(x, np.flatnonzero(whole))
-        some, item = _expand(x, np.flatnonzero(there & cores.mixed[at]))
-        known, at = singles.look_up(_window_keys(units, x, some, item, scheme.length))
-        if keep_first and len(singles.key):
-            row = x.row[item]
-            known &= (singles.doc[at] != ids[row]) | (singles.at[at] != some - units.rows[row])
-        return np.concatenate([starts, some[known]])
-
     def cleaned(texts: pa.Table, found: pa.Table) -> pa.Table:
-        cores, singles, out = _Answers(found, 0), _Answers(found, 1), []
-        for numbers, ids, units, x in _slices(texts, scheme) if texts.num_rows else ():
-            starts = repeated(ids, units, x, cores, singles)
+        answers, out = [_Answers(found, d) for d in range(len(scheme.widths))], []
+        for lo, ids, units, x in _slices(texts, scheme) if texts.num_rows else ():
             total = int(units.rows[-1])
-            edges = np.bincount(starts, minlength=total + 1) - np.bincount(starts + scheme.length, minlength=total + 1)
-            gone = np.cumsum(edges[:total]) > 0
+            edges = np.zeros(total + 1, np.int64)
+            for depth, before in enumerate(answers):
+                whole, mixed = before.sort_out(ids, units, x, keep_first)
+                np.add.at(edges, x.first[whole], 1)
+                np.add.at(edges, (x.first + x.n)[whole] - 1 + scheme.length, -1)
+                if depth + 1 < len(answers):
+                    x = split(units, x, mixed, scheme.length, scheme.widths[depth + 1])
+            gone = np.cumsum(edges[:-1]) > 0
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
-            inner = units.rows[:-1][np.diff(units.rows) > 0]
-            begins[inner] = gone[inner]
+            heads = units.rows[:-1][np.diff(units.rows) > 0]
+            begins[heads] = gone[heads]
             sums = [np.diff(np.concatenate([[0], np.cumsum(flags)])[units.rows]) for flags in (gone, begins)]
             data, rows = units.keep(~gone)
-            out.append(pa.record_batch([texts["doc_id"].combine_chunks().slice(numbers[0], len(numbers)),
+            out.append(pa.record_batch([texts["doc_id"].combine_chunks().slice(lo, len(ids)),
                                         np.diff(units.rows), *sums, strings(data, rows, kind)], schema=schema))
         return pa.Table.from_batches(out, schema=schema)
     return cleaned
@@ -231,14 +240,13 @@ def in_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
                        F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
-def _over_corpus(found: DataFrame, kind: int) -> DataFrame:
-    """Keys met more than once, for each block that has them, with their first place."""
+def _over_corpus(found: DataFrame, depth: int) -> DataFrame:
+    """Cores met more than once, for each block that has them, with their first place."""
     same = Window.partitionBy("core")
-    place: Column = F.min(F.struct("doc", "at")).over(same)
     return (found.select("block", "core", (F.max("mixed").over(same) | (F.min("key").over(same) != F.max("key").over(same))).alias("mixed"),
-                         F.sum("n").over(same).alias("n"), place.alias("first"))
+                         F.sum("n").over(same).alias("n"), F.min(F.struct("doc", "at")).over(same).alias("first"))
             .where("n > 1")
-            .select("block", F.lit(kind).alias("kind"), "core", "mixed", "first.doc", "first.at"))
+            .select("block", F.lit(depth).alias("depth"), "core", "mixed", "first.doc", "first.at"))
 
 
 def remove_repeats(docs: DataFrame, scheme, keep_first: bool, binary: bool = False) -> DataFrame:
@@ -252,8 +260,10 @@ def remove_repeats(docs: DataFrame, scheme, keep_first: bool, binary: bool = Fal
     """
     kind = pa.binary() if binary else pa.string()
     texts = in_blocks(docs).groupBy("block")
-    cores = _over_corpus(texts.applyInArrow(_cores(scheme), FOUND), 0)
-    singles = _over_corpus(texts.cogroup(cores.groupBy("block")).applyInArrow(_windows(scheme), FOUND), 1)
-    return texts.cogroup(cores.unionByName(singles).groupBy("block")).applyInArrow(
+    answers = _over_corpus(texts.applyInArrow(_cores(scheme), FOUND), 0)
+    for depth in range(1, len(scheme.widths)):
+        refined = texts.cogroup(answers.groupBy("block")).applyInArrow(_refined(scheme, depth), FOUND)
+        answers = answers.unionByName(_over_corpus(refined, depth))
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(
         _cleaned(scheme, keep_first, kind),
         f"doc_id long, n_units long, n_removed long, n_spans long, kept {'binary' if binary else 'string'}")

@@ -30,7 +30,7 @@ class ByteStrings:
     def __init__(self, length: int = 400):
         if length < 2 * GRAM:
             raise ValueError(f"a window must have {2 * GRAM} bytes at least")
-        self.length, self.reach = length, length // 2
+        self.length, self.widths = length, (length // 2, max(2, round((length // 2) ** 0.5)), 1)
 
     def read(self, data: np.ndarray, rows: np.ndarray) -> Units:
         hashes = byte_hashes(data)
@@ -41,7 +41,7 @@ class ByteStrings:
         def keep(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return data[kept], np.concatenate([[0], np.cumsum(kept)])[rows]
 
-        return Units(rows, hashes, pick_anchors(rank, self.margin, self.reach, self.length), keep)
+        return Units(rows, hashes, pick_anchors(rank, self.margin, self.widths[0], self.length), keep)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
