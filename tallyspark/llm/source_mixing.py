@@ -42,9 +42,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     level = (share * F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(full), F.lit(0))) / F.sum("weight").over(rest)
     return (sources.withColumn("weight", weight).withColumn("limit", MOST * F.col("source_size"))
             .withColumn("level", level)
-            # Past the first source below its limit, the level stays.
-            .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") < F.col("limit"), F.col("level"))).over(everything))
-            .select("source", "source_size", F.least(F.col("limit").cast("double"), F.coalesce(F.col("level") * F.col("weight"), F.col("limit").cast("double"))).alias("target")))
+            # It rises from source to source while they are full, and falls from the first that isn't.
+            .withColumn("level", F.max("level").over(everything))
+            .select("source", "source_size", F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
 def _finish_times(docs: DataFrame, seed: int) -> DataFrame:

@@ -44,6 +44,15 @@ def test_mix_comes_near_its_targets(spark, monkeypatch):
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_targets_of_many_sources(spark):
+    for seed in range(4):
+        rng = random.Random(seed)
+        sizes = {f"s{i:02}": rng.randrange(1, 5000) for i in range(17)}
+        got = source_mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        expected = shared_out(sizes)
+        assert all(abs(r.target - expected[r.source]) < 1e-6 * expected[r.source] for r in got) and len(got) == 17
+
+
 def test_nothing_to_mix(spark):
     kinds = "doc_id long, text string, source string"
     assert source_mixing.mix_sources(spark.createDataFrame([], kinds)).collect() == []
