@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def fingerprint(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
-    now = stored(edges.select("u", "v").where("u <> v").distinct(), "components")
+    edges = stored(edges.select("u", "v").distinct(), "edges")
+    now = edges.where("u <> v")
     nodes = edges.selectExpr("u AS node").union(edges.selectExpr("v")).where("node IS NOT NULL").distinct()
     before, after = None, fingerprint(now)
     while before != after:

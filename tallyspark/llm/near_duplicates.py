@@ -30,8 +30,8 @@ from tallyspark.tables import load
 SIMILAR_PERCENT = 75
 #: A pair at the threshold shares no bucket with a chance of 7e-8.
 BANDS, BAND_ROWS = 30, 3
-#: Minima in a signature, and how many must agree: 3.8 standard deviations below the threshold.
-SIGNATURE, ALIKE = 192, 0.63
+#: Minima in a signature, and how many must agree: 3.6 standard deviations below the threshold.
+SIGNATURE, ALIKE = 384, 0.67
 #: Members of a bucket that are compared in one go.
 BLOCK = 2048
 
