@@ -27,7 +27,7 @@ def number_rows(df: DataFrame, group_cols: list[str], chunk_col: str, order_cols
     inner = Window.partitionBy(*group_cols, chunk_col).orderBy(*order_cols)
     numbered = df.withColumn("_in_chunk", F.row_number().over(inner))
     out = numbered.join(offsets, [*group_cols, chunk_col], "inner")
-    return out.withColumn(out_col, (F.col("_offset") + F.col("_in_chunk")).cast("int")) \
+    return out.withColumn(out_col, F.col("_offset") + F.col("_in_chunk")) \
         .drop("_offset", "_in_chunk")
 
 

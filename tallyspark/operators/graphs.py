@@ -1,12 +1,12 @@
 """Families of ledger documents connected through shared schedule numbers.
 
-Connected components by minimum-label propagation on the bipartite graph of
-documents and schedule numbers.  Every round is two aggregates (the smallest
-label seen by each schedule, then by each document) joined back to the edge
-list; both aggregates are partial, so a schedule shared by a large share of
-the lines costs one combined row per task.  Rounds repeat until no label
-changes; the label table is checkpointed to the shared checkpoint folder every
-few rounds so the lineage (and recovery after a lost executor) stays short.
+Each document points to a smaller one of its family, at first to itself.  A round
+finds the least pointer among the documents of each schedule number, hands it to
+these documents and to those that they point to, and lets every pointer skip one
+step.  Chains shrink by a factor from round to round, so the number of rounds grows
+with the logarithm of the longest chain; they go on until no pointer changes.  The
+aggregates are partial, so a schedule shared by a large share of the lines costs one
+combined row per task.  Every round is checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from tallyspark import tables
 from tallyspark.functions.columns import document_key
 from tallyspark.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 200
-
 
 def document_edges(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct non-empty documents, and distinct (document, schedule) edges."""
@@ -37,22 +34,18 @@ def connected_documents(ledger: DataFrame) -> DataFrame:
     nodes, edges = document_edges(ledger)
     edges = edges.checkpoint()
     labels = nodes.withColumn("family", F.col("document")).checkpoint()
-    previous = None
-    for round_no in range(1, MAX_ROUNDS + 1):
-        per_schedule = (edges.join(labels, "document").groupBy("schedule")
-                        .agg(F.min("family").alias("_s")))
-        per_doc = edges.join(per_schedule, "schedule").groupBy("document").agg(F.min("_s").alias("_d"))
-        new = (labels.join(per_doc, "document", "left")
-               .select("document", F.least("family", F.coalesce("_d", "family")).alias("family"),
-                       (F.col("_d") < F.col("family")).alias("_changed")))
-        new = new.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.filter("_changed").count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.select("document", "family")
-        if changed == 0:
-            break
+    changed = 1
+    while changed:
+        least = edges.join(labels, "document").groupBy("schedule").agg(F.min("family").alias("_least"))
+        offered = edges.join(least, "schedule").groupBy("document").agg(F.min("_least").alias("_least"))
+        to_heads = offered.join(labels, "document").select(F.col("family").alias("document"), "_least")
+        best = offered.unionByName(to_heads).groupBy("document").agg(F.min("_least").alias("_least"))
+        moved = labels.join(best, "document", "left").select(
+            "document", F.least("family", "_least").alias("family"), F.col("family").alias("_before"))
+        heads = moved.select(F.col("document").alias("family"), F.col("family").alias("_next"))
+        moved = moved.join(heads, "family").select("document", F.col("_next").alias("family"), "_before").checkpoint()
+        changed = moved.filter("family <> _before").count()
+        labels = moved.select("document", "family")
     sizes = labels.groupBy("family").agg(F.count(F.lit(1)).alias("family_size"))
     return labels.join(sizes, "family").select("document", "family", "family_size")
 

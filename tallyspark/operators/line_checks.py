@@ -76,7 +76,7 @@ def validate_lines(lines: DataFrame, projects: DataFrame, ref_values: DataFrame,
         _first(("TXN006", F.col("object_class").isNull()), ("TXN007", F.col("_oc_code") == "TXN007")),
         _first(("TXN008", pt == "TXN008"), ("TXN009", pt == "TXN009")),
         _first(("TXN038", F.col("_fund_missing"))),
-        _first(("TXN033", pt == "TXN033"), ("TXN037", pt == "TXN037"), ("TXN034", pt == "TXN034")),
+        _first(("TXN033", F.col("task_number").isNull()), ("TXN037", pt == "TXN037"), ("TXN034", pt == "TXN034")),
         _first(("TXN010", F.col("tcode").isNull()), ("TXN011", ~F.col("_tcode_found"))),
         _first(("TXN012", F.col("reverse_code").isNull()), ("TXN013", ~F.col("reverse_code").isin("1", "2"))),
     ]

@@ -89,10 +89,17 @@ def reject_requests(lines: DataFrame, ref_values: DataFrame, role: str = lookups
 
 # ---------------------------------------------------------------- events
 
-def create_accounting_events(lines: DataFrame, periods: DataFrame, as_of=lookups.DEFAULT_AS_OF) -> DataFrame:
-    """One deterministic event id per (batch, document, posting date) among validated interface lines."""
+def create_accounting_events(lines: DataFrame, periods: DataFrame, as_of=lookups.DEFAULT_AS_OF,
+                             file_periods: DataFrame | None = None) -> DataFrame:
+    """One deterministic event id per (batch, document, posting date) among validated interface lines.
+
+    Posting dates come from each file's new lines, or from ``file_periods`` where a run
+    has found them before the lines changed status.
+    """
     interface = lines.filter(F.col("tier") == "INTERFACE")
-    posting = lookups.assign_open_period(lines, periods, as_of).select("file_name", "posting_date")
+    if file_periods is None:
+        file_periods = lookups.assign_open_period(lines, periods, as_of)
+    posting = file_periods.select("file_name", "posting_date")
     v = interface.filter(F.col("record_status") == "V").drop("posting_date", "event_id") \
         .join(posting, "file_name", "left") \
         .withColumn("document", document_key())

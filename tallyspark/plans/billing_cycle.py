@@ -88,6 +88,9 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
     work = current.filter(F.col("record_status") == "N").unionByName(promoted)
     others = current.filter(F.col("record_status") != "N")
 
+    # Found while the lines are new: posting needs the periods after statuses have changed.
+    file_periods = stage(spark, run_dir, "file_periods", lambda: lookups.assign_open_period(work, t.fiscal_periods, as_of))
+
     def checked_lines() -> DataFrame:
         v = line_checks.validate_lines(work, t.project_tasks, t.ref_values, t.fiscal_periods, as_of)
         v = v.withColumn("record_status", F.when(F.col("record_status") == "V", "N").otherwise(F.col("record_status")))
@@ -128,10 +131,9 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
     checked = stage(spark, run_dir, "balance_checks", balance_checked)
 
     def posted() -> DataFrame:
-        events = posting.create_accounting_events(checked, t.fiscal_periods, as_of).select(
+        events = posting.create_accounting_events(checked, t.fiscal_periods, as_of, file_periods).select(
             "detail_id", F.col("event_id").alias("_ev"), F.col("posting_date").alias("_pd"))
-        periods = lookups.assign_open_period(checked.withColumn("record_status", F.lit("N")), t.fiscal_periods, as_of) \
-            .select("file_name", F.col("period_name").alias("_pn"))
+        periods = file_periods.select("file_name", F.col("period_name").alias("_pn"))
         out = checked.join(events, "detail_id", "left").join(periods, "file_name", "left")
         ok = (F.col("record_status") == "V") & F.col("_ev").isNotNull() & F.col("_pd").isNotNull()
         return out.withColumns({

@@ -47,11 +47,13 @@ def build_session(master: str | None = None, app_name: str = "tallyspark",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names shared storage and is used as given.  Only
-    when it is unset (a local session) is a fresh private folder chosen.
+    On a cluster the setting must name shared storage.  Only a local session
+    may leave it unset; a fresh private folder is then chosen.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tallyspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

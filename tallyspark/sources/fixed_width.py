@@ -70,7 +70,7 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_pos"),
                      F.col("value").alias("record")))
-    numbered = number_rows(lines, ["file_name"], "_block", ["_pos"], "line_no")
+    numbered = number_rows(lines, ["file_name"], "_block", ["_pos"], "line_no").withColumn("line_no", F.col("line_no").cast("int"))
     return numbered.select("file_name", F.col("line_no").cast("bigint"), "record")
 
 

@@ -62,7 +62,8 @@ def promote_staged_details(controls: DataFrame, details: DataFrame, projects: Da
     promoted = typed.join(passing, "file_name", "inner")
     promoted = promoted.join(royalty_tasks(projects), ["can", "task_number"], "left")
     promoted = promoted.withColumn("can_fy", charge_year()).withColumn("suspense_attribute", F.col("suspense_code"))
-    promoted = number_by_key(promoted, ["file_name"], "record_id", "line_number")
+    promoted = number_by_key(promoted, ["file_name"], "record_id", "line_number") \
+        .withColumn("line_number", F.col("line_number").cast("int"))
     return promoted.withColumn("record_status", F.lit("N")).select(*PROMOTED_COLUMNS)
 
 
