@@ -8,13 +8,15 @@ one pre-aggregated row per group, not one oversized task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark import tables
 from tallyspark.functions.columns import MONEY_SUM, document_key, fiscal_year, signed_amount
 from tallyspark.operators import derive
 
+OBLIGATIONS = ("050", "059")
+DISBURSEMENTS = ("181", "191")
 FISCAL_MONTHS = ("oct", "nov", "dec", "jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep")
 CALENDAR_MONTH = {name: (i + 9) % 12 + 1 for i, name in enumerate(FISCAL_MONTHS)}
 
@@ -42,6 +44,28 @@ def obligation_trend_by_year(ledger: DataFrame) -> DataFrame:
         "can", "can_fy", "net", "prior_fy", "prior_net", "change")
 
 
+def open_obligation_aging(ledger: DataFrame, as_of: str = "2024-09-30", dormant_days: int = 365) -> DataFrame:
+    """Documents whose posted obligations and disbursements differ, and how long they have been still.
+
+    Lines after ``as_of`` or without an accounting date don't count; a document that is
+    disbursed beyond its obligation has a negative open amount.
+    """
+    day = F.lit(as_of).cast("date")
+    lines = ledger.filter((F.col("record_status") == "P") & F.col("tcode").isin(*OBLIGATIONS, *DISBURSEMENTS)
+                          & (F.col("accounting_date") <= day))
+
+    def total(tcodes: tuple[str, ...]) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("tcode").isin(*tcodes), signed_amount())), F.lit(0)).cast(MONEY_SUM)
+
+    out = lines.groupBy(document_key().alias("document"), "can", "can_fy").agg(
+        total(OBLIGATIONS).alias("obligated"), total(DISBURSEMENTS).alias("disbursed"),
+        F.max("accounting_date").alias("last_activity"))
+    age = F.datediff(day, "last_activity")
+    return out.withColumn("open_amount", (F.col("obligated") - F.col("disbursed")).cast(MONEY_SUM)).filter("open_amount <> 0").select(
+        "document", "can", "can_fy", "obligated", "disbursed", "open_amount", "last_activity",
+        age.alias("age_days"), (age > dormant_days).alias("dormant"))
+
+
 def error_code_frequency(ledger: DataFrame) -> DataFrame:
     counts = (ledger.filter(F.col("record_status") == "E")
               .groupBy("batch_number", "error_code").agg(F.count(F.lit(1)).alias("failures")))
@@ -280,3 +304,25 @@ select g.record_id, g.grant_number,
   case when g.tier = 'INT' then g.error_message end as error_message
 from g left join one on one.project_name = g.can
 """
+
+
+def open_obligation_aging_job(spark: SparkSession, root: str) -> DataFrame:
+    return open_obligation_aging(tables.load(spark, root, tables.LEDGER_LINES))
+
+
+OPEN_OBLIGATION_AGING_SQL = """
+with lines as (
+  select trim(coalesce(document_ref, '') || coalesce(document_number, '')) as document, can, can_fy, tcode, accounting_date,
+         case when reverse_code = '2' then -amount else amount end as signed
+  from ledger_lines
+  where record_status = 'P' and tcode in ('050', '059', '181', '191') and accounting_date <= date '2024-09-30'),
+sums as (
+  select document, can, can_fy, coalesce(sum(signed) filter (tcode in ('050', '059')), 0) as obligated,
+         coalesce(sum(signed) filter (tcode in ('181', '191')), 0) as disbursed, max(accounting_date) as last_activity
+  from lines group by all)
+select document, can, can_fy, obligated::decimal(28,2) as obligated, disbursed::decimal(28,2) as disbursed,
+       (obligated - disbursed)::decimal(28,2) as open_amount, last_activity,
+       date_diff('day', last_activity, date '2024-09-30')::int as age_days,
+       date_diff('day', last_activity, date '2024-09-30') > 365 as dormant
+from sums where obligated <> disbursed
+"""
