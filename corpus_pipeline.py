@@ -30,8 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of benchmark items out of the texts; other words stay as they are."""
-    marked = find_benchmark_passages(docs, load(spark, sf_dir, "benchmark"))
+    """Cut passages of benchmark items out of the texts; other words stay as they are.
+
+    The marks are written first: marking and cutting in one task would keep two Python
+    workers for each core.
+    """
+    marked = stored(find_benchmark_passages(docs, load(spark, sf_dir, "benchmark")), "benchmark-passages")
     return _counted(without_words(marked)).select(docs.columns)
 
 
