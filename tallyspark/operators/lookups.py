@@ -82,6 +82,42 @@ def effective_tcode_lookup(lines: DataFrame, ref_values: DataFrame) -> DataFrame
     return out.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))
 
 
+MAPPED_BY = ("legacy_tcode", "fund_type", "object_class", "ier", "batch_number")
+
+
+def transaction_code_rules(ref_values: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mapping rules in force on ``as_of``; a NULL object class, IER or batch stands for any."""
+    day = F.lit(as_of).cast("date")
+    return (lookup_rows(ref_values, "TCODE_RULE")
+            .filter((F.coalesce("enabled_flag", F.lit("Y")) == "Y") & (F.coalesce("start_date", day) <= day)
+                    & (F.coalesce("end_date", day) >= day))
+            .select(F.col("lookup_code").alias("rule_id"), F.col("attribute6").alias("tcode"),
+                    *[F.col(f"attribute{i}").alias(f"_{c}") for i, c in enumerate(MAPPED_BY, 1)]))
+
+
+def map_transaction_code(requests: DataFrame, ref_values: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Add the new ``tcode`` and the ``rule_id`` it comes from; both are NULL where no rule fits.
+
+    Legacy code and fund type must agree.  Among the rules that fit, the one that names more
+    of object class, batch and IER wins; then one with an object class, one with a batch, a
+    whole object class before its first two characters, and the lowest rule id.
+    """
+    asked = requests.select(*MAPPED_BY).distinct()
+    rules = transaction_code_rules(ref_values, as_of)
+    whole = F.col("_object_class") == F.col("object_class")
+    fits = ((F.col("_object_class").isNull() | whole | (F.col("_object_class") == F.substring("object_class", 1, 2)))
+            & (F.col("_ier").isNull() | (F.col("_ier") == F.col("ier")))
+            & (F.col("_batch_number").isNull() | (F.col("_batch_number") == F.col("batch_number"))))
+    by_class, by_batch, by_ier = (F.col(c).isNotNull().cast("int") for c in ("_object_class", "_batch_number", "_ier"))
+    order = F.struct(-(by_class + by_batch + by_ier), -by_class, -by_batch, -F.coalesce(whole, F.lit(False)).cast("int"),
+                     F.col("rule_id").try_cast("bigint"), "rule_id")
+    found = (asked.join(rules, (F.col("legacy_tcode") == F.col("_legacy_tcode")) & (F.col("fund_type") == F.col("_fund_type")) & fits)
+             .groupBy(*MAPPED_BY).agg(F.min_by(F.struct("tcode", "rule_id"), order).alias("_found")))
+    found = found.select(*[F.col(c).alias(f"_{c}") for c in MAPPED_BY], "_found")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MAPPED_BY]
+    return requests.join(found, same, "left").select(*requests.columns, "_found.tcode", "_found.rule_id")
+
+
 # ---------------------------------------------------------------- periods
 
 def assign_period_year(lines: DataFrame, periods: DataFrame) -> DataFrame:

@@ -109,6 +109,40 @@ def create_accounting_events(lines: DataFrame, periods: DataFrame, as_of=lookups
     return v.crossJoin(count)
 
 
+# ---------------------------------------------------------------- posting results
+
+POSTING_SUCCESS = "SUCCESS"
+ACCOUNTING_ERROR = "XLA_ERROR"
+
+
+def apply_posting_results(lines: DataFrame, results: DataFrame, failed_transfers: DataFrame) -> DataFrame:
+    """Turn the results of posting into the final statuses of validated interface lines.
+
+    ``results`` has event_id and result_code; ``failed_transfers`` has file_name,
+    batch_number and message.  Lines of an event with any result but SUCCESS, and lines of a
+    batch whose transfer failed, become E with the reasons after their earlier message; the
+    other validated lines become P.  All other lines stay as they are.
+    """
+    code = F.col("result_code")
+    worst = (results.filter(code.isNull() | (code != POSTING_SUCCESS)).groupBy("event_id")
+             .agg(F.max(F.coalesce(code, F.lit(""))).alias("_result"), F.bool_or(code == ACCOUNTING_ERROR).alias("_accounting")))
+    worst = worst.select("event_id", F.when(F.col("_accounting"), F.lit("No accounting could be derived for the event"))
+                         .otherwise(F.concat(F.lit("Funds check failed: "), F.col("_result"))).alias("_event_error"))
+    transfers = failed_transfers.groupBy(F.col("file_name").alias("_file"), F.col("batch_number").alias("_batch")).agg(
+        F.coalesce(F.min("message"), F.lit("Transfer to the ledger failed")).alias("_transfer_error"))
+    out = lines.join(worst, "event_id", "left").join(
+        transfers, (F.col("file_name") == F.col("_file")) & F.col("batch_number").eqNullSafe(F.col("_batch")), "left")
+    open_line = (F.col("tier") == "INTERFACE") & (F.col("record_status") == "V")
+    failed = F.col("_event_error").isNotNull() | F.col("_transfer_error").isNotNull()
+    failed = open_line & failed
+    return out.select(*lines.columns, "_event_error", "_transfer_error", failed.alias("_failed"), open_line.alias("_open")).withColumns({
+        "record_status": F.when(F.col("_failed"), "E").when(F.col("_open"), "P").otherwise(F.col("record_status")),
+        "error_code": F.when(F.col("_failed"), "ERROR").otherwise(F.col("error_code")),
+        "error_message": F.when(F.col("_failed"), F.concat_ws("; ", "error_message", "_event_error", "_transfer_error"))
+        .otherwise(F.col("error_message")),
+    }).select(*lines.columns)
+
+
 # ---------------------------------------------------------------- offsets
 
 def generate_offset_reversals(ledger: DataFrame, ref_values: DataFrame) -> DataFrame:

@@ -24,15 +24,16 @@ def card_invoice_adjustment(lines: DataFrame, holds: DataFrame, period: str | No
     rebooked = cards.reverse_and_rebook(lines, held)
     after_rebook = cards.apply_reverse_and_rebook(lines, rebooked)
     variance = cards.balance_invoice_variance(after_rebook, holds)
-    caps = cards.cap_billed_quantity(after_rebook, holds)
-    flags = cards.clear_exclusive_payment(after_rebook)
+    balanced = cards.apply_variance(after_rebook, variance)
+    caps = cards.cap_billed_quantity(balanced, holds)
+    flags = cards.clear_exclusive_payment(balanced)
     cols = ["step", "invoice_id", "line_number", "amount", "detail"]
     a = rebooked.select(F.lower("kind").alias("step"), "invoice_id", "line_number", "amount",
                         F.concat(F.lit("from distribution "), F.col("original_distribution_id").cast("string")).alias("detail"))
     b = variance.select(F.lit("variance").alias("step"), "invoice_id", "line_number",
                         F.col("amount").cast("decimal(18,2)").alias("amount"),
                         F.concat(F.lower("direction"), F.lit(" from distribution "), F.col("copied_from").cast("string")).alias("detail"))
-    c = caps.join(after_rebook.select("line_location_id", "invoice_id").distinct(), "line_location_id").select(
+    c = caps.join(balanced.select("line_location_id", "invoice_id").distinct(), "line_location_id").select(
         F.lit("quantity_cap").alias("step"), "invoice_id", F.lit(None).cast("int").alias("line_number"),
         F.lit(None).cast("decimal(18,2)").alias("amount"),
         F.concat(F.lit("shipment "), F.col("line_location_id").cast("string"), F.lit(" billed "),
