@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import tables
 from tallyspark.functions.columns import document_key, is_live
+from tallyspark.functions.numbering import number_by_key
 from tallyspark.operators import lookups
 
 OUTCOME_ALL_POSTED = 0
@@ -173,6 +174,22 @@ def generate_offset_reversals(ledger: DataFrame, ref_values: DataFrame) -> DataF
                       F.lit("2").alias("reverse_code"), F.lit("V").alias("record_status"))
 
 
+def offset_lines(offsets: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Offsets of ``lines`` as new lines in their layout, with ids after all of ``ledger`` and ``lines``.
+
+    File, batch and dates come from the line that is offset.  An offset has no suspense
+    code, so that it is never offset itself.
+    """
+    own = [c for c in offsets.columns if c not in ("source_detail_id", "matched_detail_id")]
+    unset = ("suspense_code", "error_code", "error_message", "event_id", "posting_date", "period_name")
+    source = lines.dropDuplicates(["detail_id"]).select(
+        F.col("detail_id").alias("source_detail_id"), *[c for c in lines.columns if c not in own and c != "detail_id"])
+    top = ledger.select("detail_id").unionByName(lines.select("detail_id")).agg(F.max("detail_id").alias("_top"))
+    rows = number_by_key(offsets.join(source, "source_detail_id"), [], "source_detail_id", "_seq").crossJoin(top)
+    rows = rows.withColumn("detail_id", F.col("_top") + F.col("_seq"))
+    return rows.select(*[(F.lit(None) if c in unset else F.col(c)).cast(dtype).alias(c) for c, dtype in lines.dtypes])
+
+
 # ---------------------------------------------------------------- jobs
 
 def summarize_runs_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole billing run: file checks, promotion, line and balance checks, offsets, events, posting, summary.
+"""The whole billing run: file checks, promotion, line and balance checks, offsets, events, posting, archive, summary.
 
 Each stage's output is written as a Parquet table under the run folder (below
 the shared ``spark.checkpoint.dir`` unless a folder is given).  A stage whose
@@ -6,6 +6,9 @@ table is complete (``_SUCCESS`` present) is read back instead of recomputed,
 so a run that stopped part-way restarts from its last finished stage; the
 written tables also cut the lineage between stages, so a lost executor
 recomputes at most one stage.
+
+Offsets join the lines of the run and are posted with them.  The table ``archive`` holds
+all lines of the run as they ended, ready to be appended to the ledger's archive.
 """
 
 from __future__ import annotations
@@ -130,11 +133,16 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
 
     checked = stage(spark, run_dir, "balance_checks", balance_checked)
 
+    offsets = stage(spark, run_dir, "offsets", lambda: posting.generate_offset_reversals(
+        history.unionByName(others).unionByName(checked), t.ref_values)
+        .join(checked.select(F.col("detail_id").alias("source_detail_id")), "source_detail_id", "left_semi"))
+    complete = stage(spark, run_dir, "with_offsets", lambda: checked.unionByName(posting.offset_lines(offsets, checked, ledger)))
+
     def posted() -> DataFrame:
-        events = posting.create_accounting_events(checked, t.fiscal_periods, as_of, file_periods).select(
+        events = posting.create_accounting_events(complete, t.fiscal_periods, as_of, file_periods).select(
             "detail_id", F.col("event_id").alias("_ev"), F.col("posting_date").alias("_pd"))
         periods = file_periods.select("file_name", F.col("period_name").alias("_pn"))
-        out = checked.join(events, "detail_id", "left").join(periods, "file_name", "left")
+        out = complete.join(events, "detail_id", "left").join(periods, "file_name", "left")
         ok = (F.col("record_status") == "V") & F.col("_ev").isNotNull() & F.col("_pd").isNotNull()
         return out.withColumns({
             "record_status": F.when(ok, "P").otherwise(F.col("record_status")),
@@ -144,8 +152,8 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
         }).drop("_ev", "_pd", "_pn").select(*ledger.columns)
 
     final = stage(spark, run_dir, "posted", posted)
-    offsets = stage(spark, run_dir, "offsets", lambda: posting.generate_offset_reversals(
-        history.unionByName(others).unionByName(checked), t.ref_values))
+    stage(spark, run_dir, "archive", lambda: final.join(history.select("detail_id"), "detail_id", "left_anti")
+          .select(*ledger.columns).withColumn("tier", F.lit("ARCHIVE")))
     summary = posting.summarize_runs(final.unionByName(others)).join(
         files.select("file_name", F.col("error_code").alias("file_error_code")), "file_name", "left")
     counts = offsets.groupBy().count().withColumnRenamed("count", "offsets_generated")

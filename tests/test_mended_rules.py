@@ -26,8 +26,10 @@ def test_a_run_posts_its_validated_lines(spark, sf_small, scratch):
     billing_cycle.run_billing_cycle(spark, tables.Tables(spark, sf_small), scratch).collect()
     kept = billing_cycle.stage(spark, scratch, "posted", None)
     periods = billing_cycle.stage(spark, scratch, "file_periods", None)
-    checked = billing_cycle.stage(spark, scratch, "balance_checks", None)
+    checked = billing_cycle.stage(spark, scratch, "with_offsets", None)
     due = checked.filter("record_status = 'V'").join(periods.filter("posting_date IS NOT NULL"), "file_name", "left_semi").count()
     posted = kept.filter("record_status = 'P'")
     assert due == posted.count() > 0
+    archived = billing_cycle.stage(spark, scratch, "archive", None)
+    assert archived.count() == kept.count() and archived.filter("tier <> 'ARCHIVE'").count() == 0
     assert posted.filter("event_id IS NULL OR posting_date IS NULL OR period_name IS NULL").count() == 0

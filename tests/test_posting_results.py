@@ -51,3 +51,15 @@ def test_balancing_lines_leave_no_variance(spark, sf_mid):
     after = cards.apply_variance(t.ap_invoice_lines, variance)
     assert after.count() - t.ap_invoice_lines.count() == variance.count() > 0
     assert cards.balance_invoice_variance(after, t.ap_holds).count() == 0
+
+
+def test_offsets_become_lines_of_the_file_they_offset(spark, sf_mid):
+    t = tables.Tables(spark, sf_mid)
+    lines = t.ledger_lines.filter("tier = 'INTERFACE'")
+    offsets = posting.generate_offset_reversals(t.ledger_lines, t.ref_values)
+    added = posting.offset_lines(offsets, lines, t.ledger_lines)
+    top = t.ledger_lines.agg({"detail_id": "max"}).first()[0]
+    ids = sorted(r.detail_id for r in added.select("detail_id").collect())
+    assert added.schema.names == lines.schema.names
+    assert ids == list(range(top + 1, top + 1 + offsets.count())) and ids
+    assert added.filter("suspense_code IS NOT NULL OR reverse_code <> '2' OR file_name IS NULL").count() == 0
