@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +26,6 @@ from tallyspark.operators import balances, line_checks, lookups, posting, valida
 from tallyspark.session import scratch_path
 from tallyspark.sources import staging
 
-# Balance rules in the order their codes are reported for a line.
-BALANCE_RULES = (
-    ("TXN014", balances.check_obligation_exists),
-    ("TXN015", balances.check_obligation_balance),
-    ("TXN032", balances.check_receivable_balance),
-    ("TXN039", balances.check_suspense_nets_zero),
-    ("TXN036", balances.check_reversal_limit),
-    ("TXN017", balances.check_deobligation),
-    ("TXN031", balances.check_receivable_reversal),
-)
-
 
 def _finished_attempt(spark: SparkSession, path: str) -> str | None:
     """A finished attempt folder (one holding ``_SUCCESS``) below ``path``, if any."""
@@ -107,15 +97,21 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
 
     lines = stage(spark, run_dir, "line_checks", checked_lines)
 
+    # Each file sees the ledger and itself, so the files of a run don't fund each other.
+    totals = stage(spark, run_dir, "balance_totals", lambda: balances.file_totals(history.unionByName(others), lines))
+
     def balance_checked() -> DataFrame:
-        snapshot = history.unionByName(others).unionByName(lines)
-        found = None
-        for order, (code, rule) in enumerate(BALANCE_RULES):
-            args = (snapshot, t.ref_values, t.fiscal_periods) if rule is balances.check_obligation_exists else \
-                (snapshot, t.ref_values) if rule in (balances.check_obligation_balance, balances.check_receivable_balance) \
-                else (snapshot,)
-            hits = rule(*args).filter(F.col("code").isNotNull()).select("detail_id", F.lit(order).alias("_o"), "code")
-            found = hits if found is None else found.unionByName(hits)
+        results = [
+            balances.check_obligation_exists(lines, t.ref_values, t.fiscal_periods, totals),
+            balances.check_obligation_balance(lines, t.ref_values, totals),
+            balances.check_receivable_balance(lines, t.ref_values, totals),
+            balances.check_suspense_nets_zero(lines, totals),
+            balances.check_reversal_limit(lines, totals),
+            balances.check_deobligation(lines, totals),
+            balances.check_receivable_reversal(lines, totals),
+        ]
+        found = reduce(DataFrame.unionByName, [r.filter(F.col("code").isNotNull()).select("detail_id", F.lit(order).alias("_o"), "code")
+                                               for order, r in enumerate(results)])
         first = found.groupBy("detail_id").agg(F.min_by("code", "_o").alias("_bal_code"))
         out = lines.join(first, "detail_id", "left")
         hit = F.col("_bal_code").isNotNull() & (F.col("record_status") == "N")

@@ -24,17 +24,33 @@ def _codes(df):
     return {r.detail_id: r.code for r in df.collect()}
 
 
+TCODES = [("TCODE", "050", "Y", None, None, "Y", None, None), ("TCODE", "181", "Y", None, None, "Y", None, None)]
+TCODE_SCHEMA = ("lookup_type string, lookup_code string, enabled_flag string, start_date date, end_date date, "
+                "attribute1 string, attribute5 string, attribute6 string")
+
+
 def test_obligation_covers_disbursements(spark):
-    ledger = _ledger(spark, [(1, "B7", "050", "1", "100", "P", "ARCHIVE"),
-                             (2, "B7", "181", "1", "60", "N", "INTERFACE"),
-                             (3, "B7", "181", "1", "40", "N", "INTERFACE")])
-    totals = balances.key_tcode_totals(balances.net_balances(ledger))
-    t = balances.tested_lines(ledger, F.col("tcode") == "181")
-    t = balances._join_totals(t, totals, ("050",), "o")
-    t = balances._join_totals(t, totals, ("181", "191"), "d")
-    got = {r.detail_id: r.remaining for r in
-           t.select("detail_id", (F.col("o_net_all") - F.col("d_net_all")).alias("remaining")).collect()}
-    assert got == {2: Decimal("0.00"), 3: Decimal("0.00")}
+    codes = spark.createDataFrame(TCODES, TCODE_SCHEMA)
+    for last, code in (("40", None), ("41", "TXN015")):
+        ledger = _ledger(spark, [(1, "B7", "050", "1", "100", "P", "ARCHIVE"), (2, "B7", "181", "1", "60", "N", "INTERFACE"),
+                                 (3, "B7", "181", "1", last, "N", "INTERFACE"), (4, "B7", "181", "1", "900", "E", "INTERFACE")])
+        assert _codes(balances.check_obligation_balance(ledger, codes)) == {2: code, 3: code}
+
+
+def test_files_of_a_run_do_not_fund_each_other(spark):
+    codes = spark.createDataFrame(TCODES, TCODE_SCHEMA)
+    history = _ledger(spark, [(1, "B7", "050", "1", "100", "P", "ARCHIVE")])
+    lines = _ledger(spark, [(2, "B7", "181", "1", "100", "N", "INTERFACE"), (3, "B7", "181", "1", "130", "N", "INTERFACE"),
+                            (4, "B7", "050", "1", "30", "N", "INTERFACE"), (5, "B7", "050", "1", "50", "N", "INTERFACE")])
+    files = {2: "F1", 3: "F2", 4: "F2", 5: None}
+    named = F.create_map(*[F.lit(x) for k, v in files.items() for x in (k, v)])
+    lines = lines.withColumn("file_name", named[F.col("detail_id")])
+    totals = balances.file_totals(history, lines)
+    assert _codes(balances.check_obligation_balance(lines, codes, totals)) == {2: None, 3: None}
+    together = balances.file_totals(history, lines.withColumn("file_name", F.lit("F1")))
+    assert _codes(balances.check_obligation_balance(lines.withColumn("file_name", F.lit("F1")), codes, together)) == {2: "TXN015", 3: "TXN015"}
+    alone = balances.file_totals(history, lines.filter("detail_id <> 4"))
+    assert _codes(balances.check_obligation_balance(lines.filter("detail_id <> 4"), codes, alone)) == {2: None, 3: "TXN015"}
 
 
 def test_over_disbursement_fails_both_lines_after_cascade(spark):
