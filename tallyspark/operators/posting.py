@@ -9,6 +9,7 @@ from tallyspark import tables
 from tallyspark.functions.columns import document_key, is_live
 from tallyspark.functions.numbering import number_by_key
 from tallyspark.operators import lookups
+from tallyspark.sources.sinks import write_updated
 
 OUTCOME_ALL_POSTED = 0
 OUTCOME_PARTIAL = 1
@@ -64,11 +65,23 @@ def reprocess_error_lines(lines: DataFrame) -> DataFrame:
 
 
 def reset_batch_headers(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Keep a file header's status in step with its lines after a reset: N when new lines exist, else U."""
-    has_new = lines.filter(F.col("record_status") == "N").select("file_name").distinct() \
-        .withColumn("_has_new", F.lit(True))
-    h = headers.join(has_new, "file_name", "left")
-    return h.withColumn("record_status", F.when(F.col("_has_new"), F.lit("N")).otherwise(F.lit("U"))).drop("_has_new")
+    """Keep file headers in step with their interface lines after a reset.
+
+    A header becomes N when its file has new lines, and U when all its lines are held.
+    Headers of other files, such as posted ones, stay as they are.
+    """
+    s = F.col("record_status")
+    states = (lines.filter(F.col("tier") == "INTERFACE").groupBy(F.col("file_name").alias("_file"))
+              .agg(F.when(F.bool_or(s == "N"), "N").when(F.bool_and(s == "U"), "U").alias("_state")))
+    kept = [F.coalesce("_state", s).alias(c) if c == "record_status" else F.col(c) for c in headers.columns]
+    return headers.join(states, F.col("file_name") == F.col("_file"), "left").select(*kept)
+
+
+def write_reprocess(lines: DataFrame, headers: DataFrame, lines_out: str, headers_out: str) -> None:
+    """Write the reset interface table and its headers to new folders."""
+    reset = reprocess_error_lines(lines)
+    reset.write.mode("errorifexists").parquet(lines_out)
+    reset_batch_headers(headers, reset).write.mode("errorifexists").parquet(headers_out)
 
 
 def reject_documents(lines: DataFrame, requests: DataFrame) -> DataFrame:
@@ -83,6 +96,12 @@ def reject_documents(lines: DataFrame, requests: DataFrame) -> DataFrame:
     })
 
 
+def write_rejects(lines: DataFrame, requests: DataFrame, out_path: str) -> DataFrame:
+    """Write the interface table with the requested documents rejected to a new folder."""
+    rejected = reject_documents(lines, requests).select("detail_id", "record_status", "error_code", "error_message")
+    return write_updated(lines, rejected, "detail_id", out_path)
+
+
 def reject_requests(lines: DataFrame, ref_values: DataFrame, role: str = lookups.DEFAULT_ROLE) -> DataFrame:
     pol = lookups.resolve_error_policy(lines, ref_values, role).filter(F.col("reject_line"))
     return pol.withColumn("document", document_key()).select("file_name", "batch_number", "document")

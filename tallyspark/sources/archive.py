@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyspark import tables
 from tallyspark.functions.columns import document_key
 from tallyspark.operators import posting
+from tallyspark.sources.sinks import append_missing
 
 NEVER_MOVED = "U"
 
@@ -54,33 +55,29 @@ def archive_selected(ledger: DataFrame, status: str | None = "R", document: str
     return out.select("detail_id", "file_name", F.col("_kept").isNull().alias("file_emptied"))
 
 
-def _append_new(moved: DataFrame, archive_path: str, existing: DataFrame | None) -> None:
-    rows = moved.withColumn("tier", F.lit("ARCHIVE"))
-    if existing is not None:
-        rows = rows.join(existing.select("detail_id"), "detail_id", "left_anti")
-    rows.write.mode("append").partitionBy("file_name").parquet(archive_path)
+def _append_new(moved: DataFrame, archive_path: str) -> None:
+    append_missing(moved.withColumn("tier", F.lit("ARCHIVE")), archive_path, ["detail_id"], "file_name")
 
 
-def write_archive_run(spark: SparkSession, ledger: DataFrame, archive_path: str, interface_out: str,
-                      existing_archive: DataFrame | None = None) -> DataFrame:
+def write_archive_run(ledger: DataFrame, archive_path: str, interface_out: str) -> DataFrame:
     """Move every interface line to the archive; the new interface folder is empty of them."""
     moved = interface_lines(ledger)
-    _append_new(moved, archive_path, existing_archive)
+    _append_new(moved, archive_path)
     moved.limit(0).write.mode("errorifexists").parquet(interface_out)
     return archive_run(ledger)
 
 
 def write_archive_selected(ledger: DataFrame, archive_path: str, interface_out: str, headers: DataFrame,
                            headers_archive: str, status: str | None = "R", document: str | None = None,
-                           fiscal_year: int | None = None, existing_archive: DataFrame | None = None) -> DataFrame:
+                           fiscal_year: int | None = None) -> DataFrame:
     """Move the selected lines, and the headers of files they empty, to their archives."""
     result = archive_selected(ledger, status, document, fiscal_year)
     moved = select_for_archive(ledger, status, document, fiscal_year)
-    _append_new(moved, archive_path, existing_archive)
+    _append_new(moved, archive_path)
     interface_lines(ledger).join(moved.select("detail_id"), "detail_id", "left_anti") \
-        .write.mode("errorifexists").parquet(interface_out)
+        .select(*ledger.columns).write.mode("errorifexists").parquet(interface_out)
     emptied = result.filter("file_emptied").select("file_name").distinct()
-    headers.join(emptied, "file_name", "left_semi").write.mode("append").parquet(headers_archive)
+    append_missing(headers.join(emptied, "file_name", "left_semi"), headers_archive, ["file_name"])
     return result
 
 

@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 from tallyspark import tables
 from tallyspark.functions.columns import MONEY
 from tallyspark.functions.numbering import number_rows
+from tallyspark.sources.sinks import append_missing
 
 LEDGER_FEED_PREFIX = "glfeed_"
 PAYMENT_FEED_PREFIX = "achpay_"
 
 # Ledger feed layouts by record type (byte 1): field -> (first byte, last byte).
-FILE_HEADER_LAYOUT = {
-    "agency_code": (2, 2), "payroll_category": (3, 5), "pay_period": (6, 7), "payroll_type": (8, 8),
-    "pay_period_end_date": (9, 16), "file_identifier": (17, 20), "record_length": (21, 24),
-    "control_number": (25, 30),
-}
 BATCH_HEADER_LAYOUT = {
     "accounting_date": (7, 14), "batch_number": (15, 16), "control_number": (17, 22),
     "agency_code": (42, 42), "accounting_point": (43, 44),
@@ -131,14 +127,16 @@ def load_ledger_controls(landing: DataFrame) -> DataFrame:
     return headers.unionByName(trailers).withColumn("record_status", F.lit("N"))
 
 
-def write_ledger_staging(landing: DataFrame, controls_path: str, details_path: str,
-                         load_time: Column | None = None) -> None:
-    """Append control and detail staging rows, each stamped with its load time, partitioned by file."""
+def _stage(rows: DataFrame, path: str, load_time: Column | None) -> int:
     stamp = load_time if load_time is not None else F.current_timestamp()
-    (load_ledger_controls(landing).withColumn("load_date", stamp)
-     .write.mode("append").partitionBy("file_name").parquet(controls_path))
-    (load_ledger_details(landing).withColumn("load_date", stamp)
-     .write.mode("append").partitionBy("file_name").parquet(details_path))
+    return append_missing(rows.withColumn("load_date", stamp), path, ["file_name", "line_no"], "file_name")
+
+
+def write_ledger_staging(landing: DataFrame, controls_path: str, details_path: str,
+                         load_time: Column | None = None) -> tuple[int, int]:
+    """Append control and detail staging rows, each stamped with its load time; lines already staged are skipped."""
+    return (_stage(load_ledger_controls(landing), controls_path, load_time),
+            _stage(load_ledger_details(landing), details_path, load_time))
 
 
 def widen_pay_date(text: Column) -> Column:
@@ -158,6 +156,11 @@ def load_payments(landing: DataFrame) -> DataFrame:
         F.lit("U").alias("record_status"), F.lit("O").alias("payment_type"))
 
 
+def write_payment_staging(landing: DataFrame, path: str, load_time: Column | None = None) -> int:
+    """Append payment rows to their staging table; lines already staged are skipped."""
+    return _stage(load_payments(landing), path, load_time)
+
+
 def duplicate_payments(payments: DataFrame) -> DataFrame:
     """Payments seen two or more times with the same payee account, date and 1099 number."""
     keys = ["routing_number", "account_number", "pay_date", "num_1099"]

@@ -18,6 +18,7 @@ from tallyspark import tables
 from tallyspark.functions.columns import MONEY, blank_to_null, char_at, digits_as_int, parse_mmddyyyy
 from tallyspark.functions.numbering import number_by_key
 from tallyspark.operators import derive, validate
+from tallyspark.sources.sinks import append_missing
 
 PROMOTED_COLUMNS = ("record_id", "file_name", "line_number", "batch_number", "accounting_date", "tcode",
                     "reverse_code", "document_ref", "document_number", "can", "can_fy", "task_number",
@@ -88,28 +89,32 @@ def quarantine_invalid_files(controls: DataFrame, details: DataFrame, ref_values
 
 def write_quarantine(controls: DataFrame, details: DataFrame, ref_values: DataFrame,
                      archive_path: str, controls_out: str, details_out: str) -> int:
-    """Append quarantined rows to the error archive and write staging without the quarantined files.
+    """Append quarantined rows to the error archive and write staging without the archived rows.
 
     The new staging folders are written once and become the staging tables of
-    the next run, so a rerun has no failing files left and moves nothing.
-    Returns the number of quarantined rows.
+    the next run.  A repeated call archives only what the archive lacks.
+    Returns the number of newly archived rows.
     """
-    q = quarantine_invalid_files(controls, details, ref_values)
-    q.write.mode("append").partitionBy("record_kind").parquet(archive_path)
-    bad = q.select("file_name").distinct()
-    controls.join(bad, "file_name", "left_anti").write.mode("errorifexists").parquet(controls_out)
-    details.join(bad, "file_name", "left_anti").write.mode("errorifexists").parquet(details_out)
-    return q.count()
+    count = append_missing(quarantine_invalid_files(controls, details, ref_values), archive_path,
+                           ["record_kind", "record_id"], "record_kind")
+    archived = controls.sparkSession.read.schema("record_id long, record_kind string").parquet(archive_path)
+    for staged, kind, out in ((controls, "CONTROL", controls_out), (details, "DETAIL", details_out)):
+        gone = archived.filter(F.col("record_kind") == kind).select("record_id")
+        staged.join(gone, "record_id", "left_anti").select(*staged.columns).write.mode("errorifexists").parquet(out)
+    return count
 
 
 def write_promotion(controls: DataFrame, details: DataFrame, projects: DataFrame,
                     interface_path: str, details_out: str) -> int:
-    """Append promoted lines to the interface table and write staging details without them."""
-    p = promote_staged_details(controls, details, projects)
-    p.write.mode("append").partitionBy("file_name").parquet(interface_path)
-    done = p.select("record_id")
-    details.join(done, "record_id", "left_anti").write.mode("errorifexists").parquet(details_out)
-    return p.count()
+    """Append promoted lines to the interface table and write staging details without them.
+
+    A repeated call appends only lines that the interface table lacks.  Returns the
+    number of newly promoted lines.
+    """
+    count = append_missing(promote_staged_details(controls, details, projects), interface_path, ["record_id"], "file_name")
+    done = details.sparkSession.read.schema("record_id long").parquet(interface_path)
+    details.join(done, "record_id", "left_anti").select(*details.columns).write.mode("errorifexists").parquet(details_out)
+    return count
 
 
 # ---------------------------------------------------------------- jobs

@@ -129,9 +129,8 @@ def test_quarantine_rerun_moves_nothing(spark, sf_small, scratch):
 def test_archive_run_never_appends_twice(spark, sf_small, scratch):
     ledger = tables.load(spark, sf_small, tables.LEDGER_LINES)
     arch = os.path.join(scratch, "archive")
-    archive.write_archive_run(spark, ledger, arch, os.path.join(scratch, "iface1"))
+    archive.write_archive_run(ledger, arch, os.path.join(scratch, "iface1"))
     first = spark.read.parquet(arch).count()
-    archive.write_archive_run(spark, ledger, arch, os.path.join(scratch, "iface2"),
-                              existing_archive=spark.read.parquet(arch))
+    archive.write_archive_run(ledger, arch, os.path.join(scratch, "iface2"))
     assert spark.read.parquet(arch).count() == first
     assert first == ledger.filter(F.col("tier") == "INTERFACE").count()
