@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark import tables
 from tallyspark.functions.columns import document_key, is_live
 from tallyspark.functions.numbering import number_by_key
-from tallyspark.operators import lookups
+from tallyspark.operators import derive, lookups
 from tallyspark.sources.sinks import write_updated
 
 OUTCOME_ALL_POSTED = 0
@@ -163,6 +163,34 @@ def apply_posting_results(lines: DataFrame, results: DataFrame, failed_transfers
     }).select(*lines.columns)
 
 
+FUNDS_CODE_IGNORED = "F06"
+FUNDS_MESSAGE_CODE = "TXN029"
+
+
+def attach_funds_failures(lines: DataFrame, packets: DataFrame, result_texts: DataFrame, ref_values: DataFrame) -> DataFrame:
+    """Fail lines whose funds-check packets failed, with all codes and texts in order of the codes.
+
+    ``packets`` has event_id, line_number, result_code, template_id, actual_flag and
+    entered_dr; ``result_texts`` has result_code and description.  Packets of budget templates, of
+    encumbrances and without a debit don't count, nor do codes without a text.  Adds
+    funds_check_code and funds_check_message.
+    """
+    failed = packets.filter(F.col("result_code").startswith("F") & (F.col("result_code") != FUNDS_CODE_IGNORED)
+                            & F.col("template_id").isNull() & (F.col("actual_flag") != "E") & (F.col("entered_dr") != 0))
+    texts = result_texts.filter(F.col("description").isNotNull()).groupBy("result_code").agg(F.min("description").alias("description"))
+    found = (failed.join(texts, "result_code").groupBy(F.col("event_id").alias("_event"), F.col("line_number").alias("_line"))
+             .agg(F.sort_array(F.collect_set(F.struct("result_code", "description"))).alias("_found")))
+    message = derive.message_catalog(ref_values).filter(F.col("error_code") == FUNDS_MESSAGE_CODE).agg(
+        F.coalesce(F.max("message_template"), F.lit("Funds check failed")).alias("_message"))
+    hit = F.col("_found").isNotNull()
+    out = lines.join(found, (F.col("event_id") == F.col("_event")) & (F.col("line_number") == F.col("_line")), "left").crossJoin(message)
+    changed = {"record_status": F.lit("E"), "error_code": F.lit("ERROR"), "error_message": F.concat_ws("; ", "error_message", "_message")}
+    return out.select(
+        *[F.when(hit, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in lines.columns],
+        F.when(hit, F.array_join("_found.result_code", "; ")).alias("funds_check_code"),
+        F.when(hit, F.array_join("_found.description", "; ")).alias("funds_check_message"))
+
+
 # ---------------------------------------------------------------- offsets
 
 def generate_offset_reversals(ledger: DataFrame, ref_values: DataFrame) -> DataFrame:

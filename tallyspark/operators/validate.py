@@ -8,7 +8,7 @@ is a single pass with map-side partial aggregation whatever the file sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark import tables
@@ -66,6 +66,27 @@ def file_detail_totals(details: DataFrame) -> DataFrame:
     )
 
 
+def first_failed_check() -> Column:
+    """The first of FILE_CHECK_ORDER that fails, from a file's control and detail totals."""
+    hb, tb = F.col("header_batch"), F.col("trailer_batch")
+    tcount, tamount = F.col("trailer_count"), F.col("trailer_amount")
+    fails = {
+        "BAT005": F.col("headers") == 0,
+        "BAT009": F.col("controls") > 2,
+        "BAT006": F.col("controls") == 1,
+        "BAT003": F.col("header_batch_unexpected"),
+        "BAT010": F.col("detail_count") == 0,
+        "BAT011": tcount.isNull() | (tcount <= 0),
+        "BAT001": tcount != F.col("detail_count"),
+        "BAT012": F.col("detail_amount") <= 0,
+        "BAT013": tamount.isNull() | (tamount <= 0),
+        "BAT002": tamount != F.col("detail_amount"),
+        "BAT004": hb.isNull() | tb.isNull() | (hb != tb),
+        "BAT015": F.col("has_sentinel"),
+    }
+    return F.coalesce(*[F.when(fails[code], F.lit(code)) for code in FILE_CHECK_ORDER])
+
+
 def validate_files(controls: DataFrame, details: DataFrame) -> DataFrame:
     """Check every file that has new control records; ``error_code`` is the first failure or NULL.
 
@@ -78,26 +99,7 @@ def validate_files(controls: DataFrame, details: DataFrame) -> DataFrame:
     count = F.coalesce(F.col("detail_count"), F.lit(0)).cast("bigint")
     amount = F.coalesce(F.col("detail_amount_raw"), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM)
     j = j.withColumn("detail_count", count).withColumn("detail_amount", amount)
-    hb, tb = F.col("header_batch"), F.col("trailer_batch")
-    tcount, tamount = F.col("trailer_count"), F.col("trailer_amount")
-    checks = [
-        ("BAT005", F.col("headers") == 0),
-        ("BAT009", F.col("controls") > 2),
-        ("BAT006", F.col("controls") == 1),
-        ("BAT003", F.col("header_batch_unexpected")),
-        ("BAT010", F.col("detail_count") == 0),
-        ("BAT011", tcount.isNull() | (tcount <= 0)),
-        ("BAT001", tcount != F.col("detail_count")),
-        ("BAT012", F.col("detail_amount") <= 0),
-        ("BAT013", tamount.isNull() | (tamount <= 0)),
-        ("BAT002", tamount != F.col("detail_amount")),
-        ("BAT004", hb.isNull() | tb.isNull() | (hb != tb)),
-        ("BAT015", F.coalesce(F.col("has_sentinel"), F.lit(False))),
-    ]
-    code = F.lit(None).cast("string")
-    for name, failed in reversed(checks):
-        code = F.when(F.coalesce(failed, F.lit(False)), F.lit(name)).otherwise(code)
-    return j.withColumn("error_code", code).select(
+    return j.withColumn("error_code", first_failed_check()).select(
         "file_name", "detail_count", "detail_amount", "error_code",
         "header_batch", "trailer_batch", "trailer_count", "trailer_amount", "expected_batch",
     )

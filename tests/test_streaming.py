@@ -1,5 +1,6 @@
 """Streams fed in pieces, stopped and restarted from their checkpoints, end equal to the batch jobs."""
 
+import decimal
 import os
 
 import pyarrow.parquet as pq
@@ -59,7 +60,7 @@ def test_balance_monitor_counts_late_rows_once(spark, sf_mid, scratch):
     for upto in (1, 3, 3):
         _land(pieces, upto)
         stream = monitors.balance_totals_stream(monitors.read_stream(spark, src, 1))
-        monitors.run_to_end(monitors.start_update_stream(stream, out, ckpt))
+        monitors.run_to_end(monitors.start_update_stream(stream, out, ckpt, monitors.BALANCE_KEYS))
     got = monitors.latest_rows(spark, out, monitors.BALANCE_KEYS)
     cols = monitors.BALANCE_KEYS + ["net", "line_count"]
     con = duck_connection(sf_mid)
@@ -73,7 +74,9 @@ def test_card_error_counts_dedupe_across_restarts(spark, odd_dir, scratch):
     for upto in (2, 3):
         _land(pieces, upto)
         stream = monitors.card_error_counts_stream(monitors.read_stream(spark, src, 1))
-        monitors.run_to_end(monitors.start_update_stream(stream, out, ckpt))
+        monitors.run_to_end(monitors.start_update_stream(stream, out, ckpt, monitors.CARD_COUNT_KEYS))
+        if upto == 2:  # later rows add to the compacted ones
+            monitors.compact(spark, out, monitors.CARD_COUNT_KEYS)
     got = monitors.latest_rows(spark, out, monitors.CARD_COUNT_KEYS)
     cols = ["day", "record_status", "changes", "with_message"]
     con = duck_connection(odd_dir)
@@ -87,3 +90,24 @@ def test_file_checks_stream_matches_batch(spark, odd_dir):
     cols = ["file_name", "detail_count", "detail_amount", "error_code"]
     with_controls = got.join(want.select("file_name"), "file_name", "left_semi")
     assert_same_rows(spark_rows(with_controls, cols), spark_rows(want, cols), cols)
+
+
+def test_a_file_has_no_verdict_before_it_is_complete(spark, scratch):
+    control = ("file_name string, hdr_ftr int, batch_number string, lines_total long, lines_total_amount decimal(18,2), record_status string")
+    detail = "file_name string, amount decimal(18,2), expenditure_item_date string, record_status string"
+    ten = decimal.Decimal(10)
+    headers = [("NFE_CD_1.dat", 1, "CD", None, None, "N"), ("NFE_CD_2.dat", 1, "CD", None, None, "N")]
+    trailers = [("NFE_CD_1.dat", 4, "CD", 2, ten, "N")]
+    folders = [os.path.join(scratch, n) for n in ("controls", "details")]
+    out, ckpt = os.path.join(scratch, "verdicts"), os.path.join(scratch, "ckpt")
+    seen = []
+    for controls, details in ((headers, [("NFE_CD_1.dat", ten, "06012024", "N")]), (trailers, [("NFE_CD_1.dat", ten, "06012024", "N")])):
+        for rows, schema, folder in ((controls, control, folders[0]), (details, detail, folders[1])):
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        stream = monitors.billing_file_checks_stream(*[monitors.read_stream(spark, f) for f in folders])
+        monitors.run_to_end(monitors.start_update_stream(stream, out, ckpt, monitors.FILE_CHECK_KEYS))
+        seen.append(monitors.latest_rows(spark, out, monitors.FILE_CHECK_KEYS))
+        seen[-1] = {r.file_name[7]: (r.complete, r.error_code) for r in seen[-1].collect()}
+    assert seen == [{"1": (False, None), "2": (False, None)}, {"1": (True, "BAT002"), "2": (False, None)}]
+    final = monitors.close_files(monitors.latest_rows(spark, out, monitors.FILE_CHECK_KEYS))
+    assert {r.file_name[7]: r.error_code for r in final.collect()} == {"1": "BAT002", "2": "BAT006"}
