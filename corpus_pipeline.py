@@ -6,6 +6,8 @@ decisions take effect there: `run` applies them in order to the table `documents
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tallyspark.tables import load
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are likelier harmless than toxic, as the labelled ones among them tell."""
     model = learn_toxicity(docs, load(spark, sf_dir, "labels"))
-    return model.score(docs, "toxicity").where("toxicity < 0.5").drop("toxicity")
+    return _apart(docs, lambda own: model.score(own, "toxicity").where("toxicity < 0.5"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,24 +37,31 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The marks are written first: marking and cutting in one task would keep two Python
     workers for each core.
     """
-    marked = stored(find_benchmark_passages(docs, load(spark, sf_dir, "benchmark")), "benchmark-passages")
-    return _counted(without_words(marked)).select(docs.columns)
+    benchmark = load(spark, sf_dir, "benchmark")
+    return _counted(_apart(docs, lambda own: without_words(stored(find_benchmark_passages(own, benchmark), "benchmark-passages"))))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data; the key is `spark.tallyspark.surrogateKey`."""
     key = spark.conf.get("spark.tallyspark.surrogateKey", "surrogates")
-    return _counted(replace_personal_data(docs, key)).select(docs.columns)
+    return _counted(_apart(docs, lambda own: replace_personal_data(own, key)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, and how many copies of each."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id")
+    """The documents that the mix takes, and how many copies of each (in place of a column `copies`)."""
+    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
+    own = docs.drop("copies", "taken_id", "taken_copies")
+    return own.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*own.columns, F.col("taken_copies").alias("copies"))
 
 
 def _counted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def _apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `work` makes of the rows, whose other columns can't clash with those that it adds."""
+    names = [c if c in ("doc_id", "text") else f"own_column_{i}" for i, c in enumerate(docs.columns)]
+    return work(docs.toDF(*names)).select(names).toDF(*docs.columns)
 
 
 STAGES = [

@@ -126,8 +126,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     passage is `window` consecutive words of an item, or a whole item that has fewer.
     Returns the columns of `docs`, which must have text, and n_words, hits (numbers of
     the words in passages, from 0) and items (ids of the items whose passages occur, as
-    strings).  A null text has no words.  Items without words occur nowhere.
+    strings); columns of these names are replaced.  A null text has no words.  Items without words occur nowhere.
     """
+    docs = docs.drop("n_words", "hits", "items", "_words", "_hits", "_items")
     own = docs.schema
     out = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
     for portion in [*_portions(benchmark)] or [([""], [""])]:

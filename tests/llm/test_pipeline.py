@@ -1,5 +1,7 @@
 """The stages in order, over given and over odd documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallyspark.tables import load
 
@@ -24,3 +26,17 @@ def test_stages_keep_columns_and_only_remove(spark, sf_small):
 
 def test_odd_documents(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_extra_columns_and_rows_without_an_id_come_through(spark, sf_small):
+    extra = {c: F.lit("own") for c in ("toxicity", "hits", "items", "n_words", "replaced", "component_id", "kept", "label", "size", "target")}
+    whole = load(spark, sf_small, "documents").limit(40)
+    unnamed = whole.limit(1).withColumns({"doc_id": F.lit(None).cast("long"), "text": F.lit("Plain words that no other text has, in a row without an id.")})
+    docs = corpus_pipeline.stored(whole.unionByName(unnamed).withColumns(extra), "documents")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.stored(stage(spark, docs, sf_small), "stage")
+        assert docs.columns == columns + ["copies"] * (name == "source mixing"), name
+        assert docs.where(" OR ".join(f"{c} <> 'own'" for c in extra)).count() == 0 < docs.count()
+        if name != "source mixing":
+            assert docs.where("doc_id IS NULL").count() == 1, name
