@@ -61,9 +61,7 @@ def validate_lines(lines: DataFrame, projects: DataFrame, ref_values: DataFrame,
         .drop("matches")
     l = lookups.resolve_project_task(l.drop("project_id", "task_id", "organization_id"), projects, as_of) \
         .withColumnRenamed("code", "_pt_code")
-    fe = lookups.check_fund_exists(l.select("detail_id", "can", "task_number"), projects, ref_values) \
-        .select(F.col("detail_id").alias("_fe_id"), F.col("missing").alias("_fund_missing"))
-    l = l.join(fe, l["detail_id"] == fe["_fe_id"], "left").drop("_fe_id")
+    l = lookups.check_fund_exists(l, projects, ref_values, keep_all=True).withColumnRenamed("missing", "_fund_missing").drop("code")
     l = lookups.effective_tcode_lookup(l, ref_values).withColumnRenamed("found", "_tcode_found") \
         .drop("check_balance", "parent_tcode", "offset_tcode")
     this_fy = fiscal_year(a)

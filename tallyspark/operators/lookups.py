@@ -252,8 +252,11 @@ def fund_status(lines: DataFrame, projects: DataFrame, ref_values: DataFrame, as
     return _null_safe_join(lines, res, ["can", "can_fy"])
 
 
-def check_fund_exists(lines: DataFrame, projects: DataFrame, ref_values: DataFrame) -> DataFrame:
-    """missing/TXN038 for lines whose CAN and task year match no fund value; only CANs with accounts."""
+def check_fund_exists(lines: DataFrame, projects: DataFrame, ref_values: DataFrame, keep_all: bool = False) -> DataFrame:
+    """missing/TXN038 for lines whose CAN and task year match no fund value.
+
+    Lines of CANs without accounts are left out, or have NULL with ``keep_all``.
+    """
     accts = projects.filter(F.col("account_string").isNotNull()).select(
         F.col("project_name").alias("can"), "account_string").distinct()
     keys = lines.select("can", F.substring("task_number", 1, 4).alias("_year")).distinct()
@@ -270,7 +273,7 @@ def check_fund_exists(lines: DataFrame, projects: DataFrame, ref_values: DataFra
     res = k.groupBy("can", "_year").agg(
         F.bool_or(F.coalesce(F.col("_e"), F.col("_w"), F.lit(False))).alias("_found"))
     out = lines.withColumn("_year", F.substring("task_number", 1, 4))
-    out = _null_safe_join(out, res, ["can", "_year"], "inner")
+    out = _null_safe_join(out, res, ["can", "_year"], "left" if keep_all else "inner")
     missing = ~F.col("_found")
     return out.withColumn("missing", missing).withColumn("code", F.when(missing, "TXN038")).drop("_year", "_found")
 

@@ -53,9 +53,10 @@ def promote_staged_details(controls: DataFrame, details: DataFrame, projects: Da
     checked = validate.validate_files(controls, details)
     passing = checked.filter(F.col("error_code").isNull()).select(
         "file_name", F.col("header_batch").alias("batch_number"))
-    new = details.filter(F.col("record_status") == "N").drop("batch_number")
+    # Whole files pass or fail, so lines can be numbered before the joins.
+    new = number_by_key(details.filter(F.col("record_status") == "N").drop("batch_number"), ["file_name"], "record_id", "line_number")
     typed = new.select(
-        "record_id", "file_name",
+        "record_id", "file_name", F.col("line_number").cast("int").alias("line_number"),
         *[blank_to_null(c).alias(c) for c in TEXT_COLUMNS],
         F.col("amount").cast(MONEY).alias("amount"),
         parse_mmddyyyy("accounting_date").alias("accounting_date"),
@@ -63,8 +64,6 @@ def promote_staged_details(controls: DataFrame, details: DataFrame, projects: Da
     promoted = typed.join(passing, "file_name", "inner")
     promoted = promoted.join(royalty_tasks(projects), ["can", "task_number"], "left")
     promoted = promoted.withColumn("can_fy", charge_year()).withColumn("suspense_attribute", F.col("suspense_code"))
-    promoted = number_by_key(promoted, ["file_name"], "record_id", "line_number") \
-        .withColumn("line_number", F.col("line_number").cast("int"))
     return promoted.withColumn("record_status", F.lit("N")).select(*PROMOTED_COLUMNS)
 
 
