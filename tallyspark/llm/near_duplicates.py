@@ -114,7 +114,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _features, "doc_id long, n_shingles long, set1 long, set2 long, sign binary, buckets array<long>"), "signatures")
     known = features.where("n_shingles > 0 AND doc_id IS NOT NULL")
     key = ["set1", "set2", "n_shingles"]
-    classes = known.groupBy(*key).agg(F.min("doc_id").alias("first"))
+    # Written first, so that the join reads two plain tables and can split a class with very many copies.
+    classes = stored(known.groupBy(*key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size"), "classes")
     copies = known.select("doc_id", *key).join(classes, key).where("doc_id <> first").select("doc_id", "first")
     apart = known.join(copies, "doc_id", "left_anti")
 
