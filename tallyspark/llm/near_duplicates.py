@@ -82,6 +82,8 @@ def _likely(members: pa.Table) -> pa.Table:
     members = members.sort_by([("bucket", "ascending"), ("unit", "ascending"), ("id", "ascending")])
     bucket, unit, ids, near, block = (members[c].to_numpy() for c in ("bucket", "unit", "id", "near", "block"))
     signs = np.frombuffer(b"".join(members["sign"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    # Whole keys say which buckets a pair shares: bytes of minima may agree where the minima don't.
+    keys = members["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
     edges = np.flatnonzero((bucket[1:] != bucket[:-1]) | (unit[1:] != unit[:-1])) + 1
     us, vs = [], []
     for lo, hi in zip([0, *edges], [*edges, len(ids)]):
@@ -93,11 +95,9 @@ def _likely(members: pa.Table) -> pa.Table:
                 rest = rest[block[rest] != block[i]]
             if not len(rest):
                 continue
-            same = signs[rest] == signs[i]
-            alike = np.count_nonzero(same, axis=1) >= ALIKE * SIGNATURE
-            rest, same = rest[alike], same[alike, :BANDS * BAND_ROWS]
-            first = same.reshape(-1, BANDS, BAND_ROWS).all(axis=2)[:, :band].any(axis=1)
-            vs.append(ids[rest[~first]])
+            rest = rest[np.count_nonzero(signs[rest] == signs[i], axis=1) >= ALIKE * SIGNATURE]
+            earlier = (keys[rest, :band] == keys[i, :band]).any(axis=1)
+            vs.append(ids[rest[~earlier]])
             us.append(np.full(len(vs[-1]), ids[i]))
     return pa.table({"u": np.concatenate(us) if us else np.zeros(0, np.int64), "v": np.concatenate(vs) if vs else np.zeros(0, np.int64)})
 
@@ -135,9 +135,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     units = (told.join(mixed.select("bucket"), "bucket").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("unit", F.least(mine, other) * blocks + F.greatest(mine, other))
-             .join(apart.select(F.col("doc_id").alias("id"), "sign"), "id")
+             .join(apart.select(F.col("doc_id").alias("id"), "sign", "buckets"), "id")
              .withColumn("bin", F.pmod(F.xxhash64("bucket", "unit"), F.lit(max(64, members.count() // 4096)))))
-    likely = (units.select("bin", "bucket", "unit", "id", "near", "block", "sign").groupBy("bin")
+    likely = (units.select("bin", "bucket", "unit", "id", "near", "block", "sign", "buckets").groupBy("bin")
               .applyInArrow(_likely, "u long, v long").distinct())
     links = to_head.union(_linked(likely, sets)).union(copies.select("first", "doc_id"))
     found = connected_components(links)

@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from tallyspark.llm import components, near_duplicates
 
 
@@ -48,6 +51,19 @@ def test_groups_match_all_pairs(make_docs, monkeypatch):
     assert len(got) == len(docs)
 
 
+def test_pairs_are_compared_in_the_first_bucket_they_share():
+    """Minima that agree in their last bytes only don't make a shared bucket."""
+    bands = near_duplicates.BANDS
+    keys = np.arange(2 * bands).reshape(2, bands) * 32 + np.arange(bands)
+    keys[1, [4, 9]] = keys[0, [4, 9]]
+    pairs = {}
+    for band in (4, 9):
+        members = pa.table({"bucket": [int(keys[0, band])] * 2, "unit": [0, 0], "id": [1, 2], "near": [1, 2], "block": [0, 0],
+                            "sign": [bytes(near_duplicates.SIGNATURE)] * 2, "buckets": keys.tolist()})
+        pairs[band] = near_duplicates._likely(members).to_pylist()
+    assert pairs == {4: [{"u": 1, "v": 2}], 9: []}
+
+
 def test_no_documents(make_docs):
     assert near_duplicates.near_duplicates(make_docs([])).collect() == []
 
