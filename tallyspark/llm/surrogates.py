@@ -33,9 +33,14 @@ GIVEN_NAMES = (
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "çñß", "αεηιουω", "βγδζθκλμνξπρστφχψ",
              "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "".join(map(chr, range(0x4E00, 0x9FA6))))
 HEX = "0123456789abcdef"
+#: Characters that are permuted together; the noise of a round covers 64 bytes.
+PIECE = 64
 PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 
 NAMES = "|".join(n for group in GIVEN_NAMES for n in group)
+#: An assigned value: up to its closing quote, or else to a blank, less the punctuation before that.
+SECRET = (r"(?<=\")[^\"\n]{8,}(?=\")|(?<=')[^'\n]{8,}(?='(?!\w))"
+          r"|(?![\"'])(?:[^\s\"']|[\"'](?=\w)){8,}(?<![.,;:!?)\]}])")
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
@@ -43,7 +48,7 @@ PATTERN = re.compile(
     r"|(?P<card>(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))"
     rf"|(?P<address>(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.[0-9]))"
     r"|(?P<number>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
-    r"|(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[A-Za-z0-9+/_-]{8,512})"
+    rf"|(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s{{0,3}}[=:]\s{{0,3}}[\"']?(?P<secret>{SECRET})"
     rf"|(?P<name>\b(?:{NAMES}) [^\W\d_a-zа-я][^\W\d_]{{1,30}}\b)")
 
 
@@ -71,7 +76,17 @@ class Permutation:
         return self._rounds((self._rounds(x, size, tweak, True) + 1) % size, size, tweak, False) if size > 1 else x
 
     def text(self, value: str, tweak: str, alphabet: str = "") -> str:
-        """Permute among the texts that have characters of the same alphabets and case in the same places."""
+        """Permute among the texts that have characters of the same alphabets and case in the same places.
+
+        Long texts go piece by piece, each in an order that depends on all before it.
+        """
+        out, before = [], blake2b(key=self.key)
+        for lo in range(0, len(value), PIECE):
+            out.append(self._piece(value[lo:lo + PIECE], f"{tweak}/{before.hexdigest()}" if lo else tweak, alphabet))
+            before.update(value[lo:lo + PIECE].lower().encode())
+        return "".join(out)
+
+    def _piece(self, value: str, tweak: str, alphabet: str) -> str:
         where = {c: (alphabet, i) for i, c in enumerate(alphabet)} or PLACE
         low = [c.lower() if len(c.lower()) == 1 else c for c in value]
         x, size = 0, 1
@@ -152,7 +167,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             for m in PATTERN.finditer(text):
                 kind = m.lastgroup
                 new = surrogate(kind, m[kind], permute)
-                if new is None:
+                if new in (None, m[kind]):
                     continue
                 plain = re.sub("[^0-9]", "", m[kind])[-10 if kind == "phone" else 0:] if kind in ("phone", "card") else m[kind].lower()
                 found.append({"kind": kind, "value": blake2b(f"{kind}/{plain}".encode(), key=permute.key, digest_size=16).hexdigest(), "surrogate": new})

@@ -1,5 +1,6 @@
 """Surrogates: what is found, what they look like, and that none are shared."""
 
+import random
 import re
 
 from tallyspark.llm import surrogates
@@ -42,6 +43,27 @@ def test_surrogates_keep_kind_format_and_identity(make_docs):
     assert {r.doc_id: r.text for r in run(make_docs, "other").collect()}[1] != rows[1].text
 
 
+def replaced_in(make_docs, texts):
+    """For each text, what is left of it and the kinds of what was replaced."""
+    rows = surrogates.replace_personal_data(make_docs(enumerate(texts)), "k").collect()
+    assert surrogates.surrogate_collisions(surrogates.replace_personal_data(make_docs(enumerate(texts)), "k")).collect() == []
+    return [(r.text, [x.kind for x in r.replaced]) for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_secrets_are_replaced_up_to_their_end(make_docs):
+    # All secrets are made up for the test.
+    long = "".join(random.Random(4).choices("abcdefgh0123456789XYZ", k=20000))
+    values = [long, long[:-1] + "q", "eyJhbGci.eyJzdWIi.c2lnbmF0dXJl", "cGFzc3dvcmQ==", "P4sswd$words7%x9", "pass'word77"]
+    texts = [f"token={v}. Then" for v in values] + [f'api_key: "{v}", then' for v in [*values[:5], "correct horse battery"]]
+    got = replaced_in(make_docs, texts)
+    for text, (left, kinds) in zip(texts, got):
+        assert kinds == ["secret"] and len(left) == len(text) and left[-6:] == text[-6:]
+        parts = [(a, b) for a, b in zip(re.findall("[A-Za-z0-9]{5,}", text), re.findall("[A-Za-z0-9]{5,}", left)) if a not in ("token", "api")]
+        assert parts and all(a != b for a, b in parts)
+        assert not any(text[i:i + 16] == left[i:i + 16] for i in range(16, len(text) - 24, 16))
+    assert replaced_in(make_docs, ["password: ********, token: short"]) == [("password: ********, token: short", [])]
+
+
 def test_permutation_has_no_shared_and_no_fixed_values():
     permute = surrogates.Permutation("key")
     for size in (2, 3, 10, 257, 1000):
