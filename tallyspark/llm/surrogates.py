@@ -42,14 +42,22 @@ NAMES = "|".join(n for group in GIVEN_NAMES for n in group)
 SECRET = (r"(?<=\")[^\"\n]{8,}(?=\")|(?<=')[^'\n]{8,}(?='(?!\w))"
           r"|(?![\"'])(?:[^\s\"']|[\"'](?=\w)){8,}(?<![.,;:!?)\]}])")
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+PHONE = r"(?P<phone>(?<![\w.+-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-]))"
+NUMBER = r"(?P<number>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
-    r"|(?P<phone>(?<![\w.+-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-]))"
-    r"|(?P<card>(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))"
+    rf"|{PHONE}"
     rf"|(?P<address>(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.[0-9]))"
-    r"|(?P<number>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
+    rf"|{NUMBER}"
+    r"|(?P<card>(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))"
     rf"|(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s{{0,3}}[=:]\s{{0,3}}[\"']?(?P<secret>{SECRET})"
     rf"|(?P<name>\b(?:{NAMES}) [^\W\d_a-zа-я][^\W\d_]{{1,30}}\b)")
+#: Usual ways to write a card number.
+CARD = (r"(?=2[2-7]|[3-6])(?:[0-9]{13,19}|[0-9]{4}(?P<gap>[ -])(?:[0-9]{4}(?P=gap)){2}[0-9]{4}"
+        r"|[0-9]{4}(?P<space>[ -])[0-9]{6}(?P=space)[0-9]{4,5})(?![\w-])")
+USUAL_CARD = re.compile(CARD)
+#: Numbers that may stand beside others, where blanks between them would make one long number of all.
+NUMBERS = re.compile(rf"{PHONE}|{NUMBER}|(?P<card>(?<![\w.-]){CARD})")
 
 
 class Permutation:
@@ -112,6 +120,11 @@ def check_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def is_card(value: str) -> bool:
+    digits = re.sub("[^0-9]", "", value)
+    return check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+
+
 def _punctuated(like: str, digits: str) -> str:
     """`digits` from the right in the places of the digits of `like`; further left, `like` stays."""
     out, left = list(like), list(digits)
@@ -121,11 +134,22 @@ def _punctuated(like: str, digits: str) -> str:
     return "".join(out)
 
 
+def card_at(text: str, start: int, end: int) -> str:
+    """The card number that starts a stretch of digits, blanks and hyphens, or nothing.
+
+    Digits written in an unusual way are one only if no other number begins among them.
+    """
+    for m in NUMBERS.finditer(text, start, end + 32):  # room for a number that begins before `end`
+        if m.start() < end and (m.lastgroup != "card" or is_card(m[0])):
+            return m[0] if m.start() == start and m.lastgroup == "card" else ""
+    return text[start:end] if is_card(text[start:end]) else ""
+
+
 def surrogate(kind: str, value: str, permute: Permutation) -> str | None:
     """What stands for a value of a kind, or None if it isn't one."""
     digits = re.sub("[^0-9]", "", value)
     if kind == "card":
-        if check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+        if not is_card(digits):
             return None
         new = permute.text(digits[:-1], kind)
         return _punctuated(value, new + check_digit(new))
@@ -163,16 +187,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         permute = Permutation(key)
 
         def one(text: str) -> tuple[str, list]:
-            found, out, done = [], [], 0
-            for m in PATTERN.finditer(text):
+            found, out, done, at, numbers = [], [], 0, 0, 0
+            while m := PATTERN.search(text, at):
                 kind = m.lastgroup
-                new = surrogate(kind, m[kind], permute)
-                if new in (None, m[kind]):
+                value, start = m[kind], m.start(kind)
+                if kind == "card":  # within a stretch that isn't one, only usual forms count
+                    value = card_at(text, start, m.end()) if start >= numbers else (c[0] if (c := USUAL_CARD.match(text, start)) else "")
+                    numbers = max(numbers, m.end())
+                new = surrogate(kind, value, permute) if value else None
+                if new in (None, value):
+                    at = m.start() + 1
                     continue
-                plain = re.sub("[^0-9]", "", m[kind])[-10 if kind == "phone" else 0:] if kind in ("phone", "card") else m[kind].lower()
+                plain = re.sub("[^0-9]", "", value)[-10 if kind == "phone" else 0:] if kind in ("phone", "card") else value.lower()
                 found.append({"kind": kind, "value": blake2b(f"{kind}/{plain}".encode(), key=permute.key, digest_size=16).hexdigest(), "surrogate": new})
-                out += text[done:m.start(kind)], new
-                done = m.end(kind)
+                out += text[done:start], new
+                done = at = start + len(value)
             return "".join([*out, text[done:]]) if found else text, found
 
         for batch in batches:

@@ -64,6 +64,22 @@ def test_secrets_are_replaced_up_to_their_end(make_docs):
     assert replaced_in(make_docs, ["password: ********, token: short"]) == [("password: ********, token: short", [])]
 
 
+def test_numbers_beside_each_other_are_all_found(make_docs):
+    # All numbers are made up for the test.
+    cases = {
+        "078-05-1120 078-05-1121": ["number", "number"],
+        "4711 233-555-0271": ["phone"],
+        "4712 4539 1488 0343 6467": ["card"],
+        "4539 1488 0343 6467 13": ["card"],
+        "12 4539148803436467 078-05-1120": ["card", "number"],
+        "11 12 13 14 15 16 17 18 19 20 21 22 23 24 25 26": [],
+    }
+    got = replaced_in(make_docs, cases)
+    assert [kinds for _, kinds in got] == list(cases.values())
+    for text, (left, kinds) in zip(cases, got):
+        assert not kinds or not {x for x in re.split(" ", text) if len(x) > 4} & set(left.split(" "))
+
+
 def test_permutation_has_no_shared_and_no_fixed_values():
     permute = surrogates.Permutation("key")
     for size in (2, 3, 10, 257, 1000):
