@@ -13,22 +13,16 @@ become names of the same gender and script, card numbers keep a right check digi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.given_names import ALSO_WORDS, COMMON, GIVEN_NAMES, TITLES
 from tallyspark.tables import load
 
-#: Given names by gender and script; a name is replaced by one of its own group.
-GIVEN_NAMES = (
-    ("Alice", "Anna", "Clara", "Emma", "Helen", "Julia", "Laura", "Maria", "Nina", "Sarah"),
-    ("Adam", "Carl", "Daniel", "David", "Frank", "John", "Martin", "Paul", "Peter", "Thomas"),
-    ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга"),
-    ("Антон", "Борис", "Иван", "Олег", "Павел", "Пётр", "Юрий"),
-)
 #: Characters that may stand for each other.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "çñß", "αεηιουω", "βγδζθκλμνξπρστφχψ",
              "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "".join(map(chr, range(0x4E00, 0x9FA6))))
@@ -37,12 +31,36 @@ HEX = "0123456789abcdef"
 PIECE = 64
 PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 
-NAMES = "|".join(n for group in GIVEN_NAMES for n in group)
+GROUPS = {n.lower(): (group, i) for group in GIVEN_NAMES for i, n in enumerate(group)}
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for the words that tries each beginning once."""
+    tails: dict[str, list[str]] = {}
+    for word in words:
+        tails.setdefault(word[:1], []).append(word[1:])
+    ends = tails.pop("", None)
+    return f"(?:{'|'.join(re.escape(c) + _any_of(t) for c, t in tails.items())}){'?' if ends else ''}" if tails else ""
+
+
+NAMES = _any_of(n for group in GIVEN_NAMES for n in group if n not in ALSO_WORDS)
+WORDY = rf"{_any_of(ALSO_WORDS)}(?! {_any_of(COMMON)}\b)"
+CAPITAL = r"[^\W\d_a-zа-я]"
+#: A family name, after initials, further given names and particles.
+FAMILY = (rf"(?:(?:{CAPITAL}\.|{NAMES}|{_any_of('van von der den de di da del della la dos du bin ibn al'.split())}) ){{0,4}}"
+          rf"(?:[A-Z]['’])?{CAPITAL}[^\W\d_]{{1,30}}(?:-{CAPITAL}[^\W\d_]{{1,30}})?\b")
+TITLED = rf"(?!{_any_of(COMMON)}\b)(?:{CAPITAL}\. ?){{0,3}}[A-ZÀ-ÞА-ЯЁ][^\W\d_]{{1,30}}(?:-{CAPITAL}[^\W\d_]{{1,30}})?\b(?: (?!{_any_of(COMMON)}\b){FAMILY})?"
 #: An assigned value: up to its closing quote, or else to a blank, less the punctuation before that.
 SECRET = (r"(?<=\")[^\"\n]{8,}(?=\")|(?<=')[^'\n]{8,}(?='(?!\w))"
           r"|(?![\"'])(?:[^\s\"']|[\"'](?=\w)){8,}(?<![.,;:!?)\]}])")
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-PHONE = r"(?P<phone>(?<![\w.+-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-]))"
+#: Country codes; none begins another.
+COUNTRY = "(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+DIGIT, TRUNK = r"(?:(?:[ ./-]| ?\(|\)[ -]?)?[0-9])", r"(?: ?\(0\))?"
+#: Three, three and four digits, or an international number; where a country's numbers have one length, no more is taken.
+PHONE = (r"(?P<phone>(?<![\w.+-])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+         rf"|(?:\+|00(?=[1-9][0-9]{{0,2}}[ .-]))(?:(?:[17]|44|52|9[0-2]){TRUNK}{DIGIT}{{10}}|(?:27|3[134]|41|48|6[16]){TRUNK}{DIGIT}{{9}}"
+         rf"|4[57]{TRUNK}{DIGIT}{{8}}|(?=[1-9]){COUNTRY}{TRUNK}{DIGIT}{{6,11}}))(?![\w-]))")
 NUMBER = r"(?P<number>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
@@ -51,7 +69,7 @@ PATTERN = re.compile(
     rf"|{NUMBER}"
     r"|(?P<card>(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))"
     rf"|(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s{{0,3}}[=:]\s{{0,3}}[\"']?(?P<secret>{SECRET})"
-    rf"|(?P<name>\b(?:{NAMES}) [^\W\d_a-zа-я][^\W\d_]{{1,30}}\b)")
+    rf"|\b(?:{_any_of(TITLES)}\.? (?P<titled>{TITLED})|(?P<name>(?:{NAMES}|{WORDY})(?:-{CAPITAL}[^\W\d_]{{1,30}})? {FAMILY}))")
 #: Usual ways to write a card number.
 CARD = (r"(?=2[2-7]|[3-6])(?:[0-9]{13,19}|[0-9]{4}(?P<gap>[ -])(?:[0-9]{4}(?P=gap)){2}[0-9]{4}"
         r"|[0-9]{4}(?P<space>[ -])[0-9]{6}(?P=space)[0-9]{4,5})(?![\w-])")
@@ -120,6 +138,16 @@ def check_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def subscriber(phone: str) -> tuple[str, str]:
+    """The digits after the country code, and the number in one form for all ways to write it.
+
+    Numbers of ten digits are known without their country code too, so it doesn't count there.
+    """
+    whole = re.sub("^00(?=[0-9]{9})", "+", re.sub("[^0-9+]", "", phone.replace("(0)", "")))
+    own = re.sub(rf"^\+{COUNTRY}", "", whole)
+    return own, own if len(own) == 10 else whole
+
+
 def is_card(value: str) -> bool:
     digits = re.sub("[^0-9]", "", value)
     return check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
@@ -154,7 +182,7 @@ def surrogate(kind: str, value: str, permute: Permutation) -> str | None:
         new = permute.text(digits[:-1], kind)
         return _punctuated(value, new + check_digit(new))
     if kind == "phone":  # the country code stays
-        return _punctuated(value, permute.text(digits[-10:], kind))
+        return _punctuated(value, permute.text(subscriber(value)[0], kind))
     if kind == "address":
         whole = permute.of(int.from_bytes(bytes(map(int, value.split(".")))), 1 << 32, kind)
         return ".".join(map(str, whole.to_bytes(4)))
@@ -166,15 +194,22 @@ def surrogate(kind: str, value: str, permute: Permutation) -> str | None:
         new = permute.text(value.lower(), kind, HEX)
         return new if value == value.lower() else new.upper()
     if kind == "name":
-        given, family = value.split(" ")
-        group = next(g for g in GIVEN_NAMES if given in g)
-        return f"{group[permute.of(group.index(given), len(group), group[0])]} {permute.text(family, kind)}"
+        given, blank, family = value.partition(" ")
+        if family and given.lower() in GROUPS:
+            group, i = GROUPS[given.lower()]
+            new = group[permute.of(i, len(group), group[0])]
+            new = new.upper() if given.isupper() else new
+        else:
+            new = permute.text(given, kind)
+            while family and new.lower() in GROUPS:  # those stand for each other only
+                new = permute.text(new, kind)
+        return new + blank + permute.text(family, kind)
     return permute.text(value, kind)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace e-mail addresses, phone, card and social-security numbers, network addresses,
-    assigned secrets and full names in `text`.
+    assigned secrets, full names and names after a title in `text`.
 
     Returns the columns of `docs` and `replaced`: for each replacement in order, its kind,
     a keyed digest of the value (alike for all ways to write it) and the surrogate.  A null
@@ -191,6 +226,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             while m := PATTERN.search(text, at):
                 kind = m.lastgroup
                 value, start = m[kind], m.start(kind)
+                kind = "name" if kind == "titled" else kind
                 if kind == "card":  # within a stretch that isn't one, only usual forms count
                     value = card_at(text, start, m.end()) if start >= numbers else (c[0] if (c := USUAL_CARD.match(text, start)) else "")
                     numbers = max(numbers, m.end())
@@ -198,7 +234,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                 if new in (None, value):
                     at = m.start() + 1
                     continue
-                plain = re.sub("[^0-9]", "", value)[-10 if kind == "phone" else 0:] if kind in ("phone", "card") else value.lower()
+                plain = subscriber(value)[1] if kind == "phone" else re.sub("[^0-9]", "", value) if kind == "card" else value.lower()
                 found.append({"kind": kind, "value": blake2b(f"{kind}/{plain}".encode(), key=permute.key, digest_size=16).hexdigest(), "surrogate": new})
                 out += text[done:start], new
                 done = at = start + len(value)
@@ -216,10 +252,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 def surrogate_collisions(replaced: DataFrame) -> DataFrame:
     """Values that share a surrogate, and surrogates that share a value: none, if all is well."""
+    new = F.col("r.surrogate")
+    phone = F.regexp_replace(F.regexp_replace(F.regexp_replace(new, r"\(0\)", ""), "[^0-9+]", ""), "^00(?=[0-9]{9})", "+")
     pairs = replaced.select(F.explode("replaced").alias("r")).select(
-        "r.kind", "r.value", F.when(F.col("r.kind").isin("phone", "card"), F.regexp_replace("r.surrogate", "[^0-9]", ""))
-        .otherwise(F.lower("r.surrogate")).alias("surrogate"))
-    pairs = pairs.withColumn("surrogate", F.when(F.col("kind") == "phone", F.expr("right(surrogate, 10)")).otherwise(F.col("surrogate"))).distinct()
+        "r.kind", "r.value", F.when(F.col("r.kind") == "card", F.regexp_replace(new, "[^0-9]", ""))
+        .when(F.col("r.kind") == "phone", F.regexp_replace(phone, rf"^\+{COUNTRY}([0-9]{{10}})$", "$1"))
+        .otherwise(F.lower(new)).alias("surrogate")).distinct()
     shared = [pairs.groupBy("kind", F.col(c).alias("shared")).count().where("count > 1") for c in ("value", "surrogate")]
     return shared[0].union(shared[1])
 

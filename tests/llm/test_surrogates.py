@@ -80,6 +80,36 @@ def test_numbers_beside_each_other_are_all_found(make_docs):
         assert not kinds or not {x for x in re.split(" ", text) if len(x) > 4} & set(left.split(" "))
 
 
+def test_names_of_many_kinds_are_replaced(make_docs):
+    # All persons are made up for the test.
+    names = ["James Smith", "Sophie Dubois", "Mary Ann O'Neill", "John F. Carter", "Jean-Pierre Martin", "Ludwig van der Berg",
+             "Grace Miller", "Светлана Орлова", "Priya Raman-Iyer"]
+    titled = ["Dr. Xolani Dlamini", "Mrs Okonkwo", "Prof. James Smith"]
+    none = ["Grace And", "Virginia State", "Apache License", "Sophie went"]
+    got = replaced_in(make_docs, [f"so {n}, then" for n in names + titled + none])
+    assert [kinds for _, kinds in got] == [["name"]] * 12 + [[]] * 4
+    for name, (left, _) in zip(names + titled, got):
+        assert not set(re.findall(r"[^\W\d_]{3,}", name)) - {"Mrs", "Prof"} & set(re.findall(r"[^\W\d_]{3,}", left))
+    assert got[0][0][3:] == got[11][0][9:]
+    every = [n for group in surrogates.GIVEN_NAMES for n in group]
+    assert len(every) == len({n.lower() for n in every})
+
+
+def test_international_phones_are_replaced(make_docs):
+    # All numbers are made up for the test.
+    phones = ["+44 20 7946 0958", "+442079460958", "0044 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 42 68 53 00", "+33142685300",
+              "+49 (30) 901820", "+353 1 555 0199", "+7 912 345-67-89", "+1 233 555 0271", "(233) 555-0271"]
+    # Where numbers of a country differ in length, only a mark can end them.
+    ends = [", 12 times" if p.startswith(("+49", "+353")) else " 12 times" for p in phones]
+    got = replaced_in(make_docs, [f"call {p}{end}" for p, end in zip(phones, ends)])
+    assert [kinds for _, kinds in got] == [["phone"]] * len(phones)
+    assert all(text.endswith(end) for (text, _), end in zip(got, ends))
+    left = [text[5:-len(end)] for (text, _), end in zip(got, ends)]
+    assert all(a != b and re.sub("[0-9]", "0", a) == re.sub("[0-9]", "0", b) for a, b in zip(phones, left))
+    own = [surrogates.subscriber(p)[1] for p in left]
+    assert len(set(own[:4])) == 1 and own[4] == own[5] and own[9] == own[10] and left[4].startswith("+33 ")
+
+
 def test_permutation_has_no_shared_and_no_fixed_values():
     permute = surrogates.Permutation("key")
     for size in (2, 3, 10, 257, 1000):
