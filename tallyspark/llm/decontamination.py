@@ -83,6 +83,7 @@ def _marked(portion, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = portion.value
         windows, ids = Windows(texts, window), pa.array(ids, pa.string())
+        known = np.array([i is not None for i in ids.to_pylist()], dtype=bool)
         for batch in batches:
             for lo, hi, data, rows in row_slices(batch["text"], SHARD_BYTES):
                 data = lower_ascii(data)
@@ -95,6 +96,7 @@ def _marked(portion, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 row = np.searchsorted(first, at, side="right") - 1
                 n = np.diff(windows.item_start)[phrase]
                 pairs = np.unique(np.stack([np.repeat(row, n), windows.items[np.repeat(windows.item_start[phrase], n) + _runs(n)]]), axis=1)
+                pairs = pairs[:, known[pairs[1]]]
                 found = pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs[0], np.arange(hi - lo + 1)).astype(np.int32)), ids.take(pa.array(pairs[1])))
                 hits = np.flatnonzero(hit)
                 places = pa.ListArray.from_arrays(pa.array(np.searchsorted(hits, first).astype(np.int32)),
@@ -105,10 +107,10 @@ def _marked(portion, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return marked
 
 
-def _portions(benchmark: DataFrame) -> Iterator[tuple[list[str], list[str]]]:
+def _portions(benchmark: DataFrame) -> Iterator[tuple[list[str | None], list[str]]]:
     """Ids and texts of the items, some PORTION_BYTES at a time."""
     ids, texts, size = [], [], 0
-    for item, text in benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("string"), "text").toLocalIterator():
+    for item, text in benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), "text").toLocalIterator():
         ids.append(item)
         texts.append(text)
         size += len(text)
@@ -126,7 +128,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     passage is `window` consecutive words of an item, or a whole item that has fewer.
     Returns the columns of `docs`, which must have text, and n_words, hits (numbers of
     the words in passages, from 0) and items (ids of the items whose passages occur, as
-    strings); columns of these names are replaced.  A null text has no words.  Items without words occur nowhere.
+    strings); columns of these names are replaced.  A null text has no words.  Items without
+    words occur nowhere; passages of items without an id are marked, but `items` can't name them.
     """
     docs = docs.drop("n_words", "hits", "items", "_words", "_hits", "_items")
     own = docs.schema

@@ -33,19 +33,18 @@ def test_passages_match_a_full_search(spark, make_docs, monkeypatch):
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(40)] + ["Été", "x-1"]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice((3, 9, 10, 11, 30))))) for i in range(40)]
-    items += [(100, None), (101, "..."), (102, ""), (103, items[5][1]), (None, "w1")]
+    items += [(100, None), (101, "..."), (102, ""), (103, items[5][1]), (None, "w1"), (None, "only here")]
     docs = []
     for i in range(150):
         parts = [" ".join(rng.choices(vocabulary + ["zz"], k=rng.randrange(30))) for _ in range(3)]
         parts.insert(rng.randrange(3), (rng.choice(items)[1] or "").upper().replace("É", "é"))
         docs.append((i, rng.choice((" ", ", ", "\n")).join(parts)))
-    docs += [(500, None), (501, ""), (502, "!?"), (503, items[0][1])]
+    docs += [(500, None), (501, ""), (502, "!?"), (503, items[0][1]), (504, "zz only here zz")]
     windows = {}
     for item, text in items:
         w = words(text)
-        if w and item is not None:
-            for i in range(max(1, len(w) - 9)):
-                windows.setdefault(tuple(w[i:i + 10]), set()).add(str(item))
+        for i in range(max(1, len(w) - 9) if w else 0):
+            windows.setdefault(tuple(w[i:i + 10]), set()).update([str(item)] if item is not None else [])
     expected = {}
     for i, text in docs:
         w, hits, found = words(text), set(), set()
