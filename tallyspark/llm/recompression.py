@@ -1,4 +1,4 @@
-"""Removal of repeated word sequences, found by recompression.
+"""Removal of repeated word sequences, grouped by recompression and found by range hashes.
 
 Recompression rewrites a sequence in rounds: a run of one symbol becomes a new
 symbol, then chosen pairs of neighbours become one.  A new symbol's name is a
@@ -6,8 +6,9 @@ hash of what it stands for, so all tasks give equal strings equal names without
 a shared dictionary.  Whether two neighbours merge depends on them alone; the
 symbols inside two equal windows are therefore the same, whatever surrounds
 them.  Each window is filed under the least-named border of high-level symbols
-in its middle (its anchor).  Spark counts these names over the corpus, and
-shared names reveal the windows to compare in full.
+in its middle (its anchor).  The symbols only say which windows go together: what
+is counted over the corpus, and tells repeats, are hashes of the word ranges that
+these windows share and span (see `repeats`).
 """
 
 from __future__ import annotations
