@@ -6,7 +6,8 @@ cannot be in a passage: only stretches of benchmark words that are long enough f
 window enter the index.
 
 The benchmark travels to the tasks in portions of bounded size, each searched in a
-pass of its own; documents are never shuffled.
+pass of its own whose marks are written before the next portion is fetched; documents
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.fm_index import FMIndex
 from tallyspark.llm.sequences import byte_hashes, lower_ascii, row_slices, strings, word_bounds
+from tallyspark.llm.storage import stored
 from tallyspark.tables import load
 
 WINDOW_WORDS = 10
@@ -107,18 +109,17 @@ def _marked(portion, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return marked
 
 
-def _portions(benchmark: DataFrame) -> Iterator[tuple[list[str | None], list[str]]]:
-    """Ids and texts of the items, some PORTION_BYTES at a time."""
+def _portions(benchmark: DataFrame) -> Iterator[tuple[tuple[list[str | None], list[str]], bool]]:
+    """Ids and texts of the items, some PORTION_BYTES at a time, and whether more follow; one portion at least."""
     ids, texts, size = [], [], 0
     for item, text in benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        ids.append(item)
-        texts.append(text)
-        size += len(text)
         if size >= PORTION_BYTES:
-            yield ids, texts
+            yield (ids, texts), True
             ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
+        ids.append(item)
+        texts.append(text)
+        size += len(text.encode())
+    yield (ids or [None], texts or [""]), False
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -134,11 +135,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     docs = docs.drop("n_words", "hits", "items", "_words", "_hits", "_items")
     own = docs.schema
     out = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
-    for portion in [*_portions(benchmark)] or [([""], [""])]:
+    for portion, more in _portions(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(portion)
+        del portion
         kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
         out = out.mapInArrow(_marked(shared, window), f"{kinds}, _words long, _hits array<int>, _items array<string>")
         out = out.select(*own.names, F.col("_words").alias("n_words"), F.array_union("hits", "_hits").alias("hits"), F.array_union("items", "_items").alias("items"))
+        if more:  # written, so that the portion can go before the next one comes
+            out = stored(out, "benchmark-marks")
+            shared.destroy()
     return out
 
 

@@ -63,6 +63,23 @@ def test_passages_match_a_full_search(spark, make_docs, monkeypatch):
     assert left[500] is None
 
 
+def test_one_portion_is_held_at_a_time(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "PORTION_BYTES", 1)
+    steps, portions, write = [], decontamination._portions, decontamination.stored
+
+    def fetched(benchmark):
+        for portion in portions(benchmark):
+            steps.append("fetch")
+            yield portion
+
+    monkeypatch.setattr(decontamination, "_portions", fetched)
+    monkeypatch.setattr(decontamination, "stored", lambda *a: steps.append("write") or write(*a))
+    items = spark.createDataFrame([(1, "a b"), (2, "c"), (3, "d")], "item_id long, text string")
+    marked = decontamination.find_benchmark_passages(make_docs([(1, "a b x d")]), items).collect()
+    assert steps == ["fetch", "write", "fetch", "write", "fetch"]
+    assert [(sorted(r.hits), sorted(r["items"])) for r in marked] == [([0, 1, 3], ["1", "3"])]
+
+
 def test_no_items(spark, make_docs):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r)[3:] for r in decontamination.find_benchmark_passages(make_docs([(1, "a b")]), empty).collect()] == [(2, [], [])]
