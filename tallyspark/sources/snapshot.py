@@ -82,6 +82,33 @@ def publish_snapshot(spark: SparkSession, new: DataFrame, snapshot_dir: str) ->
     return PUBLISHED
 
 
+def publish_tables(spark: SparkSession, new: dict[str, DataFrame], snapshot_dir: str) -> int:
+    """Write all tables of ``new`` as one version and publish them together; returns 0, 1 or 2.
+
+    One pointer names the version of them all, so readers never see a table from this refresh
+    beside one from the last.  If a write fails, or all tables are empty, the old version stays.
+    """
+    version = f"v={uuid.uuid4().hex}"
+    folders = {name: os.path.join(snapshot_dir, version, name) for name in new}
+    try:
+        for name, table in new.items():
+            table.write.mode("errorifexists").parquet(folders[name])
+        if all(spark.read.parquet(folder).isEmpty() for folder in folders.values()):
+            return EMPTY_KEPT_OLD
+    except Exception:
+        return FAILED_KEPT_OLD
+    _point_to(spark, snapshot_dir, version)
+    return PUBLISHED
+
+
+def read_tables(spark: SparkSession, snapshot_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    """The tables ``names`` of one published version; the pointer is read once for all of them."""
+    version = current_version(spark, snapshot_dir)
+    if version is None:
+        raise FileNotFoundError(f"no published tables in {snapshot_dir}")
+    return {name: spark.read.parquet(os.path.join(snapshot_dir, version, name)) for name in names}
+
+
 def replace_snapshot(old: DataFrame, new: DataFrame, has_rows: bool) -> DataFrame:
     """The rows readers see after a refresh, with the refresh status on every row."""
     if has_rows:

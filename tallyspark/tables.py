@@ -23,11 +23,15 @@ CARD_CHANGES = "card_changes"
 AP_INVOICE_LINES = "ap_invoice_lines"
 AP_HOLDS = "ap_holds"
 GRANT_TXNS = "grant_txns"
+JOURNALS = "journals"
+FUNDS = "funds"
+CARD_INTERFACE_LINES = "card_interface_lines"
+AWARD_HEADERS = "award_headers"
 
 ALL_TABLES = (
     LANDING_LINES, STAGE_CONTROLS, STAGE_DETAILS, LEDGER_LINES, PROJECT_TASKS,
     REF_VALUES, FISCAL_PERIODS, CARD_TXNS, CARD_CHANGES, AP_INVOICE_LINES,
-    AP_HOLDS, GRANT_TXNS,
+    AP_HOLDS, GRANT_TXNS, JOURNALS, FUNDS, CARD_INTERFACE_LINES, AWARD_HEADERS,
 )
 
 
