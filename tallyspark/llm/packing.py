@@ -30,9 +30,9 @@ SEQUENCE_TOKENS = 2048
 #: Follows each document.
 END_ID = 1
 #: Bytes of text that are worked on at a time.
-TEXT_BYTES = 1 << 23
+TEXT_BYTES = 1 << 22
 #: A worker forgets the ids of known strings beyond this number.
-KNOWN_STRINGS = 1 << 20
+KNOWN_STRINGS = 1 << 19
 #: Pieces of one length that a task puts in order.
 RANKED_ROWS = 1 << 17
 

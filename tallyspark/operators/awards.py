@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark import tables
+
 # Order keys of delivery orders under a contract, by the prefixes of contract and order
 # number: (start, length) of the pieces of the contract number, then where the order's begins.
 DELIVERY_KEYS = (
@@ -22,6 +24,10 @@ CURRENT, SUPERSEDED = "1", "5"
 AWARD_DOCUMENT = "500"
 VENDOR_REASONS = ("J", "V")
 
+# Type of the vendor's address that counts for an award, by award type.
+ADDRESS_TYPES = {"224": "123"}
+OTHER_ADDRESS_TYPE = "114"
+
 
 def order_key(award_type: Column, contract: Column, order: Column, has_parent: Column) -> Column:
     """The key under which the order system knows an award."""
@@ -48,6 +54,19 @@ def normalize_award_keys(awards: DataFrame) -> DataFrame:
                                                     F.col("parent_key").isNotNull()))
 
 
+def with_vendor_sites(versions: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add ``vendor_site`` to award versions: the code of the vendor's address of the type that the award needs.
+
+    ``addresses`` has award_key, version, address_type and site.  Versions without such an
+    address are left out; of several, the least code counts.
+    """
+    needed = F.lit(OTHER_ADDRESS_TYPE)
+    for award_type, address_type in ADDRESS_TYPES.items():
+        needed = F.when(F.col("award_type") == award_type, address_type).otherwise(needed)
+    sites = addresses.groupBy("award_key", "version", "address_type").agg(F.min("site").alias("vendor_site"))
+    return versions.withColumn("address_type", needed).join(sites, ["award_key", "version", "address_type"]).select(*versions.columns, "vendor_site")
+
+
 def award_vendor_changes(versions: DataFrame, users: DataFrame) -> DataFrame:
     """Current award versions that changed the vendor, beside the latest superseded version.
 
@@ -74,3 +93,25 @@ def award_vendor_changes(versions: DataFrame, users: DataFrame) -> DataFrame:
         *number, "order_key", "version", "from_version", F.col("_from.number").alias("from_vendor"), F.col("_from.site").alias("from_site"),
         F.col("vendor_number").alias("to_vendor"), F.col("vendor_site").alias("to_site"), "reason",
         "officer_name", "officer_email", "buyer_name", "buyer_email")
+
+
+def normalize_award_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """The order key of every award version."""
+    awards = tables.load(spark, root, tables.AWARD_HEADERS).withColumnRenamed("parent_doc_key", "parent_key")
+    return normalize_award_keys(awards).select("award_version_id", "order_key")
+
+
+NORMALIZE_AWARD_KEYS_SQL = """
+with a as (
+  select award_version_id, award_type as t, trim(contract_number) as c, trim(order_number) as o, parent_doc_key is not null as parent from award_headers),
+s as (select *, case when c like 'HHSN%' then substr(c, 5) else c end as c_short, case when o like 'HHSN%' then substr(o, 5) else o end as o_short from a)
+select award_version_id,
+  case when t = '225' and parent and c like 'HHSN%' and o like 'HHSN%' then substr(c, 5, 7) || substr(c, 13) || substr(o, 5)
+       when t = '225' and parent and c like '75%' and o like '75%' then substr(c, 4, 6) || substr(c, 12) || substr(o, 4)
+       when t = '225' and parent and c like 'HHSN%' and o like '75%' then substr(c, 5, 3) || substr(c, 10, 2) || substr(c, 14) || substr(o, 4)
+       when t = '225' and parent then 'Invalid contract or order number'
+       when t in ('222', '225') and not parent then o_short
+       when t not in ('221', '223', '226', '227', '245', '248') then c_short
+       else c end as order_key
+from s
+"""
