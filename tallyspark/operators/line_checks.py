@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark import tables
-from tallyspark.functions.columns import MONEY_SUM, document_key, fiscal_year, signed_amount
+from tallyspark.functions.columns import MONEY_SUM, document_key, fiscal_year
 from tallyspark.functions.numbering import running_sum_by_key
-from tallyspark.operators import derive, lookups
+from tallyspark.operators import derive, funds, lookups
 
 DEFAULT_AS_OF = lookups.DEFAULT_AS_OF
 # Codes that pass straight to V once the line checks pass.
@@ -82,8 +82,9 @@ def validate_lines(lines: DataFrame, projects: DataFrame, ref_values: DataFrame,
     catalog = derive.message_catalog(ref_values)
     texts = {r: F.lit(t) for r, t in FALLBACK_MESSAGES.items()}
     fallback = F.create_map(*[x for k, v in texts.items() for x in (F.lit(k), v)])
-    cat_map = catalog.agg(F.map_from_entries(F.collect_list(F.struct("error_code", "message_template"))).alias("_cat"))
-    l = l.crossJoin(cat_map)
+    # One row with the texts of all codes, a list that doesn't grow with the lines; only failed lines meet it.
+    texts_by_code = catalog.agg(F.map_from_entries(F.collect_list(F.struct("error_code", "message_template"))).alias("_cat"), F.lit(True).alias("_needed"))
+    l = l.join(F.broadcast(texts_by_code), (F.size("codes") > 0) == F.col("_needed"), "left")
     l = l.withColumn("_document", document_key())
     msg = F.transform("codes", lambda c: F.coalesce(F.element_at(F.col("_cat"), c), F.element_at(fallback, c), c))
     text = derive.fill_tokens(F.array_join(msg, "; "), LINE_MESSAGE_TOKENS)
@@ -94,7 +95,7 @@ def validate_lines(lines: DataFrame, projects: DataFrame, ref_values: DataFrame,
         "error_code": F.when(failed, F.col("codes")[0]),
         "error_message": F.when(failed, text),
         "record_status": status,
-    }).drop("_cat", "_document", "_has_period", "_fund_status", "_oc_code", "_pt_code", "_fund_missing", "_tcode_found")
+    }).drop("_cat", "_needed", "_document", "_has_period", "_fund_status", "_oc_code", "_pt_code", "_fund_missing", "_tcode_found")
 
 
 def gate_batches(lines: DataFrame, periods: DataFrame, ref_values: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -123,12 +124,6 @@ def gate_batches(lines: DataFrame, periods: DataFrame, ref_values: DataFrame, as
 FUNDS_TCODES = ("181", "191")
 
 
-def budgets_from_obligations(ledger: DataFrame) -> DataFrame:
-    """Available budget per (CAN, FY): the net of posted obligations."""
-    return (ledger.filter((F.col("record_status") == "P") & (F.col("tcode") == "050"))
-            .groupBy("can", "can_fy").agg(F.sum(signed_amount()).cast(MONEY_SUM).alias("available")))
-
-
 def check_funds(ledger: DataFrame, budgets: DataFrame, tcodes=FUNDS_TCODES) -> DataFrame:
     """Fail documents whose new spending, accumulated in line order, exceeds the budget of its CAN and FY.
 
@@ -169,5 +164,5 @@ def gate_batches_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_funds_budget_job(spark: SparkSession, root: str) -> DataFrame:
-    ledger = tables.load(spark, root, tables.LEDGER_LINES)
-    return check_funds(ledger, budgets_from_obligations(ledger))
+    t = tables.Tables(spark, root)
+    return check_funds(t.ledger_lines, funds.available_budgets(t.funds))

@@ -170,20 +170,21 @@ FUNDS_MESSAGE_CODE = "TXN029"
 def attach_funds_failures(lines: DataFrame, packets: DataFrame, result_texts: DataFrame, ref_values: DataFrame) -> DataFrame:
     """Fail lines whose funds-check packets failed, with all codes and texts in order of the codes.
 
-    ``packets`` has event_id, line_number, result_code, template_id, actual_flag and
-    entered_dr; ``result_texts`` has result_code and description.  Packets of budget templates, of
+    ``packets`` has packet_id, event_id, line_number, result_code, template_id, actual_flag and
+    entered_dr; ``lines`` name their packet, too.  ``result_texts`` has result_code and description.  Packets of budget templates, of
     encumbrances and without a debit don't count, nor do codes without a text.  Adds
     funds_check_code and funds_check_message.
     """
     failed = packets.filter(F.col("result_code").startswith("F") & (F.col("result_code") != FUNDS_CODE_IGNORED)
                             & F.col("template_id").isNull() & (F.col("actual_flag") != "E") & (F.col("entered_dr") != 0))
     texts = result_texts.filter(F.col("description").isNotNull()).groupBy("result_code").agg(F.min("description").alias("description"))
-    found = (failed.join(texts, "result_code").groupBy(F.col("event_id").alias("_event"), F.col("line_number").alias("_line"))
+    found = (failed.join(texts, "result_code").groupBy(F.col("packet_id").alias("_packet"), F.col("event_id").alias("_event"), F.col("line_number").alias("_line"))
              .agg(F.sort_array(F.collect_set(F.struct("result_code", "description"))).alias("_found")))
     message = derive.message_catalog(ref_values).filter(F.col("error_code") == FUNDS_MESSAGE_CODE).agg(
         F.coalesce(F.max("message_template"), F.lit("Funds check failed")).alias("_message"))
     hit = F.col("_found").isNotNull()
-    out = lines.join(found, (F.col("event_id") == F.col("_event")) & (F.col("line_number") == F.col("_line")), "left").crossJoin(message)
+    same = (F.col("packet_id") == F.col("_packet")) & (F.col("event_id") == F.col("_event")) & (F.col("line_number") == F.col("_line"))
+    out = lines.join(found, same, "left").crossJoin(message)
     changed = {"record_status": F.lit("E"), "error_code": F.lit("ERROR"), "error_message": F.concat_ws("; ", "error_message", "_message")}
     return out.select(
         *[F.when(hit, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in lines.columns],
@@ -199,26 +200,19 @@ def generate_offset_reversals(ledger: DataFrame, ref_values: DataFrame) -> DataF
                         & (F.col("suspense_code") == "C"))
     src = lookups.effective_tcode_lookup(src, ref_values).filter(F.col("offset_tcode").isNotNull())
     src = src.withColumn("_sched", F.trim("schedule_number"))
-    live = ledger.filter(is_live()).select("detail_id", F.trim("schedule_number").alias("_sched"), "tcode",
-                                           "can", "can_fy", "object_class")
-    live = live.filter(F.col("_sched").isNotNull())
+    accounting = F.struct("detail_id", "tcode", "can", "can_fy", "object_class")
+    live = ledger.filter(is_live()).select(F.trim("schedule_number").alias("_sched"), "tcode", accounting.alias("_line")).filter("_sched IS NOT NULL")
     wanted = src.select("_sched", F.col("offset_tcode").alias("tcode")).distinct()
-    cand = live.join(wanted, ["_sched", "tcode"], "left_semi")
-    first = cand.groupBy("_sched", "tcode").agg(F.min("detail_id").alias("_m1"))
-    second = (cand.join(first, ["_sched", "tcode"]).filter(F.col("detail_id") > F.col("_m1"))
-              .groupBy("_sched", "tcode").agg(F.min("detail_id").alias("_m2")))
-    picks = first.join(second, ["_sched", "tcode"], "left")
-    s = src.alias("s").join(picks.alias("p"), (F.col("s._sched") == F.col("p._sched"))
-                            & (F.col("s.offset_tcode") == F.col("p.tcode")), "inner")
-    matched = F.when(F.col("p._m1") != F.col("s.detail_id"), F.col("p._m1")).otherwise(F.col("p._m2"))
-    s = s.select(F.col("s.detail_id").alias("source_detail_id"), matched.alias("matched_detail_id"),
-                 F.col("s.document_ref").alias("document_ref"), F.col("s.document_number").alias("document_number"),
-                 F.col("s.amount").alias("amount")).filter(F.col("matched_detail_id").isNotNull())
-    m = live.select(F.col("detail_id").alias("matched_detail_id"), "tcode", "can", "can_fy", "object_class")
-    out = s.join(m, "matched_detail_id", "inner")
-    return out.select("source_detail_id", "matched_detail_id", "tcode", "can", "can_fy", "object_class",
-                      "document_ref", "document_number", "amount",
-                      F.lit("2").alias("reverse_code"), F.lit("V").alias("record_status"))
+    # A line never offsets itself, so the two lowest candidates are enough for all lines of a schedule.
+    found = live.join(wanted, ["_sched", "tcode"], "left_semi")
+    first = found.groupBy("_sched", "tcode").agg(F.min("_line").alias("_first"))
+    second = found.join(first, ["_sched", "tcode"]).filter(F.col("_line.detail_id") > F.col("_first.detail_id")).groupBy("_sched", "tcode").agg(F.min("_line").alias("_second"))
+    picks = first.join(second, ["_sched", "tcode"], "left").withColumnsRenamed({"_sched": "_of_sched", "tcode": "_of_tcode"})
+    out = src.join(picks, (F.col("_sched") == F.col("_of_sched")) & (F.col("offset_tcode") == F.col("_of_tcode")))
+    match = F.when(F.col("_first.detail_id") != F.col("detail_id"), F.col("_first")).otherwise(F.col("_second"))
+    return out.select(F.col("detail_id").alias("source_detail_id"), match.alias("_match"), "document_ref", "document_number", "amount").filter(
+        "_match IS NOT NULL").select("source_detail_id", F.col("_match.detail_id").alias("matched_detail_id"), "_match.tcode", "_match.can", "_match.can_fy",
+                                     "_match.object_class", "document_ref", "document_number", "amount", F.lit("2").alias("reverse_code"), F.lit("V").alias("record_status"))
 
 
 def offset_lines(offsets: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -1,31 +1,36 @@
-"""The whole billing run: file checks, promotion, line and balance checks, offsets, events, posting, archive, summary.
+"""The whole billing run: file checks, promotion, gates, line and balance checks, funds check, offsets, events, posting, archive, summary.
 
-Each stage's output is written as a Parquet table under the run folder (below
-the shared ``spark.checkpoint.dir`` unless a folder is given).  A stage whose
-table is complete (``_SUCCESS`` present) is read back instead of recomputed,
-so a run that stopped part-way restarts from its last finished stage; the
-written tables also cut the lineage between stages, so a lost executor
-recomputes at most one stage.
+Each stage's output is written as a Parquet table below the run folder, in a folder named by a
+fingerprint of the inputs and the date.  A stage whose table is complete (``_SUCCESS``
+present) is read back instead of recomputed, so a run that stopped part-way restarts from its
+last finished stage, while one with changed inputs or another date starts anew.  The written
+tables also cut the lineage between stages, so a lost executor recomputes at most one stage.
 
-Offsets join the lines of the run and are posted with them.  The table ``archive`` holds
-all lines of the run as they ended, ready to be appended to the ledger's archive.
+Offsets join the lines of the run and are posted with them.  The table ``archive`` holds all
+lines of the run as they ended, but for those held back, ready to be appended to the ledger's
+archive.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark import tables
 from tallyspark.functions.numbering import number_by_key
-from tallyspark.operators import balances, line_checks, lookups, posting, validate
+from tallyspark.operators import balances, funds, line_checks, lookups, posting, validate
 from tallyspark.session import scratch_path
 from tallyspark.sources import staging
 
+HELD_CODE = "UNPROCESSED"
+
 
 def _finished_attempt(spark: SparkSession, path: str) -> str | None:
     """A finished attempt folder (one holding ``_SUCCESS``) below ``path``, if any."""
@@ -53,6 +58,19 @@ def stage(spark: SparkSession, run_dir: str, name: str, build) -> DataFrame:
     return spark.read.parquet(done)
 
 
+def input_fingerprint(inputs: list[DataFrame], *settings: object) -> str:
+    """A name that changes with any file behind ``inputs``, any row of an input without files, or a setting."""
+    parts = []
+    for place, table in enumerate(inputs):
+        try:
+            marks = table.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("_mark")).distinct()
+        except AnalysisException:
+            marks = table.select(F.xxhash64(*table.columns).alias("_mark"))
+        parts.append(marks.agg(F.lit(place).alias("place"), F.count("_mark").alias("marks"), F.sum(F.col("_mark").cast("decimal(38,0)")).alias("total")))
+    found = sorted(map(tuple, reduce(DataFrame.unionByName, parts).collect()))
+    return hashlib.sha256(json.dumps([found, settings], default=str).encode()).hexdigest()[:24]
+
+
 def _as_interface(promoted: DataFrame, ledger: DataFrame) -> DataFrame:
     """Promoted staging rows in the ledger's layout, with new detail ids after the current maximum."""
     top = ledger.agg(F.coalesce(F.max("detail_id"), F.lit(0)).alias("_top"))
@@ -67,7 +85,39 @@ def _as_interface(promoted: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.select(*ledger.columns)
 
 
-def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of=lookups.DEFAULT_AS_OF) -> DataFrame:
+def hold_back(lines: DataFrame, gate: DataFrame) -> DataFrame:
+    """New lines with the status that the gate gives their file: N to go on, E or U to stop here."""
+    held = gate.filter("line_status <> 'N'").select("file_name", "line_status", F.coalesce("line_error_code", F.lit(HELD_CODE)).alias("_held"))
+    return lines.join(held, "file_name", "left").withColumns({
+        "record_status": F.coalesce("line_status", "record_status"), "error_code": F.coalesce("_held", "error_code")}).select(*lines.columns)
+
+
+def fail_lines(lines: DataFrame, failures: DataFrame) -> DataFrame:
+    """New lines with a ``code`` in ``failures`` (by detail_id) become E with that code."""
+    codes = failures.filter("code IS NOT NULL").select("detail_id", F.col("code").alias("_code"))
+    hit = F.col("_code").isNotNull() & (F.col("record_status") == "N")
+    return lines.join(codes, "detail_id", "left").withColumn("_hit", hit).withColumns({
+        "record_status": F.when(F.col("_hit"), "E").otherwise(F.col("record_status")),
+        "error_code": F.when(F.col("_hit"), F.col("_code")).otherwise(F.col("error_code"))}).select(*lines.columns)
+
+
+def run_folder(t: tables.Tables, run_dir: str, as_of=lookups.DEFAULT_AS_OF, *others: DataFrame | None) -> str:
+    """Where the stages of a run over these inputs lie."""
+    given = [other for other in others if other is not None]
+    inputs = [t.stage_controls, t.stage_details, t.ledger_lines, t.project_tasks, t.ref_values, t.fiscal_periods, *given]
+    return os.path.join(run_dir, input_fingerprint(inputs, as_of, [other is None for other in others]))
+
+
+def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of=lookups.DEFAULT_AS_OF, budgets: DataFrame | None = None,
+                      results: DataFrame | None = None, failed_transfers: DataFrame | None = None) -> DataFrame:
+    """Run all stages and return one row per file: its counts, outcome and header status.
+
+    ``budgets`` (can, can_fy, available) are what new spending may use; without them no funds
+    are checked.  ``results`` (event_id, result_code) and ``failed_transfers`` (file_name,
+    batch_number, message) come from the accounting engine; events without a result count
+    as posted.
+    """
+    run_dir = run_folder(t, run_dir, as_of, budgets, results, failed_transfers)
     ledger = t.ledger_lines
     history = ledger.filter(F.col("tier") == "ARCHIVE")
     current = ledger.filter(F.col("tier") == "INTERFACE")
@@ -82,18 +132,13 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
     others = current.filter(F.col("record_status") != "N")
 
     # Found while the lines are new: posting needs the periods after statuses have changed.
-    file_periods = stage(spark, run_dir, "file_periods", lambda: lookups.assign_open_period(work, t.fiscal_periods, as_of))
+    gate = stage(spark, run_dir, "gate", lambda: line_checks.gate_batches(work, t.fiscal_periods, t.ref_values, as_of))
 
     def checked_lines() -> DataFrame:
-        v = line_checks.validate_lines(work, t.project_tasks, t.ref_values, t.fiscal_periods, as_of)
+        gated = hold_back(work, gate)
+        v = line_checks.validate_lines(gated.filter("record_status = 'N'"), t.project_tasks, t.ref_values, t.fiscal_periods, as_of)
         v = v.withColumn("record_status", F.when(F.col("record_status") == "V", "N").otherwise(F.col("record_status")))
-        gate = line_checks.gate_batches(v.withColumn("tier", F.lit("INTERFACE")), t.fiscal_periods, t.ref_values, as_of) \
-            .select("file_name", "line_error_code")
-        v = v.join(gate, "file_name", "left")
-        no_period = F.col("line_error_code").isNotNull() & (F.col("record_status") == "N")
-        v = v.withColumns({"record_status": F.when(no_period, "E").otherwise(F.col("record_status")),
-                           "error_code": F.when(no_period, F.col("line_error_code")).otherwise(F.col("error_code"))})
-        return v.drop("line_error_code", "codes").select(*ledger.columns)
+        return v.select(*ledger.columns).unionByName(gated.filter("record_status <> 'N'"))
 
     lines = stage(spark, run_dir, "line_checks", checked_lines)
 
@@ -101,7 +146,7 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
     totals = stage(spark, run_dir, "balance_totals", lambda: balances.file_totals(history.unionByName(others), lines))
 
     def balance_checked() -> DataFrame:
-        results = [
+        rules = [
             balances.check_obligation_exists(lines, t.ref_values, t.fiscal_periods, totals),
             balances.check_obligation_balance(lines, t.ref_values, totals),
             balances.check_receivable_balance(lines, t.ref_values, totals),
@@ -111,21 +156,13 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
             balances.check_receivable_reversal(lines, totals),
         ]
         found = reduce(DataFrame.unionByName, [r.filter(F.col("code").isNotNull()).select("detail_id", F.lit(order).alias("_o"), "code")
-                                               for order, r in enumerate(results)])
-        first = found.groupBy("detail_id").agg(F.min_by("code", "_o").alias("_bal_code"))
-        out = lines.join(first, "detail_id", "left")
-        hit = F.col("_bal_code").isNotNull() & (F.col("record_status") == "N")
-        out = out.withColumns({"record_status": F.when(hit, "E").otherwise(F.col("record_status")),
-                               "error_code": F.when(hit, F.col("_bal_code")).otherwise(F.col("error_code"))})
-        out = validate.cascade_document_errors(out.drop("_bal_code"))
-        docs = balances.check_document_balanced(out).filter(F.col("code").isNotNull()).select(
-            "detail_id", F.col("code").alias("_doc_code"))
-        out = out.join(docs, "detail_id", "left")
-        bad = F.col("_doc_code").isNotNull()
-        out = out.withColumns({"record_status": F.when(bad, "E").otherwise(F.col("record_status")),
-                               "error_code": F.when(bad, F.col("_doc_code")).otherwise(F.col("error_code"))})
-        out = out.withColumn("record_status", F.when(F.col("record_status") == "N", "V").otherwise(F.col("record_status")))
-        return out.drop("_doc_code").select(*ledger.columns)
+                                               for order, r in enumerate(rules)])
+        out = fail_lines(lines, found.groupBy("detail_id").agg(F.min_by("code", "_o").alias("code")))
+        out = validate.cascade_document_errors(out)
+        out = fail_lines(out, balances.check_document_balanced(out))
+        if budgets is not None:
+            out = validate.cascade_document_errors(fail_lines(out, line_checks.check_funds(out, budgets)))
+        return out.withColumn("record_status", F.when(F.col("record_status") == "N", "V").otherwise(F.col("record_status"))).select(*ledger.columns)
 
     checked = stage(spark, run_dir, "balance_checks", balance_checked)
 
@@ -135,28 +172,30 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
     complete = stage(spark, run_dir, "with_offsets", lambda: checked.unionByName(posting.offset_lines(offsets, checked, ledger)))
 
     def posted() -> DataFrame:
-        events = posting.create_accounting_events(complete, t.fiscal_periods, as_of, file_periods).select(
-            "detail_id", F.col("event_id").alias("_ev"), F.col("posting_date").alias("_pd"))
-        periods = file_periods.select("file_name", F.col("period_name").alias("_pn"))
-        out = complete.join(events, "detail_id", "left").join(periods, "file_name", "left")
-        ok = (F.col("record_status") == "V") & F.col("_ev").isNotNull() & F.col("_pd").isNotNull()
-        return out.withColumns({
-            "record_status": F.when(ok, "P").otherwise(F.col("record_status")),
-            "event_id": F.when(ok, F.col("_ev")).otherwise(F.col("event_id")),
-            "posting_date": F.when(ok, F.col("_pd")).otherwise(F.col("posting_date")),
-            "period_name": F.when(ok, F.col("_pn")).otherwise(F.col("period_name")),
-        }).drop("_ev", "_pd", "_pn").select(*ledger.columns)
+        events = posting.create_accounting_events(complete, t.fiscal_periods, as_of, gate).select("detail_id", F.col("event_id").alias("_event"))
+        periods = gate.select("file_name", F.col("posting_date").alias("_date"), F.col("period_name").alias("_period"))
+        valid = F.col("record_status") == "V"
+        new = {"event_id": "_event", "posting_date": "_date", "period_name": "_period"}
+        stamped = complete.join(events, "detail_id", "left").join(periods, "file_name", "left").select(
+            *[F.when(valid, F.col(new[c])).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in ledger.columns])
+        answers = results if results is not None else spark.createDataFrame([], "event_id string, result_code string")
+        transfers = failed_transfers if failed_transfers is not None else spark.createDataFrame([], "file_name string, batch_number string, message string")
+        return posting.apply_posting_results(stamped, answers, transfers)
 
     final = stage(spark, run_dir, "posted", posted)
-    stage(spark, run_dir, "archive", lambda: final.join(history.select("detail_id"), "detail_id", "left_anti")
+    stage(spark, run_dir, "archive", lambda: final.filter("record_status <> 'U'").join(history.select("detail_id"), "detail_id", "left_anti")
           .select(*ledger.columns).withColumn("tier", F.lit("ARCHIVE")))
     summary = posting.summarize_runs(final.unionByName(others)).join(
-        files.select("file_name", F.col("error_code").alias("file_error_code")), "file_name", "left")
+        files.select("file_name", F.col("error_code").alias("file_error_code")), "file_name", "left").join(
+        gate.filter("header_status = 'U'").select("file_name", "header_status"), "file_name", "left")
+    header = F.coalesce("header_status", F.when(F.col("outcome") == posting.OUTCOME_ALL_POSTED, "P").otherwise("E"))
     counts = offsets.groupBy().count().withColumnRenamed("count", "offsets_generated")
     return summary.crossJoin(counts).select("file_name", "total", "processed", "errored", "rejected", "outcome",
-                                            "file_error_code", "offsets_generated")
+                                            "file_error_code", "offsets_generated", header.alias("header_status"))
 
 
 def run_billing_cycle_job(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """A run over all files, with the budgets of all funds."""
     run = run_dir or scratch_path(spark, f"billing-run-{uuid.uuid4().hex}")
-    return run_billing_cycle(spark, tables.Tables(spark, root), run)
+    t = tables.Tables(spark, root)
+    return run_billing_cycle(spark, t, run, budgets=funds.available_budgets(t.funds))

@@ -24,18 +24,19 @@ def test_accounts_take_year_class_and_ledger_account_of_the_line(spark):
 
 
 def test_failed_packets_fail_their_lines(spark, sf_small):
-    lines = spark.createDataFrame([(i, "e", i, "V", None, "before" if i == 1 else None) for i in range(1, 8)],
-                                  "detail_id long, event_id string, line_number int, record_status string, error_code string, error_message string")
+    # Line 8 shares event and number with line 1, but was checked in another packet.
+    lines = spark.createDataFrame([(i, 2 if i == 8 else 1, "e", i % 7 or 7, "V", None, "before" if i == 1 else None) for i in range(1, 9)],
+                                  "detail_id long, packet_id long, event_id string, line_number int, record_status string, error_code string, error_message string")
     one = Decimal(1)
     packets = spark.createDataFrame([
         ("e", 1, "F10", None, "A", one), ("e", 1, "F02", None, "A", one), ("e", 1, "F02", None, "A", one), ("e", 2, "F06", None, "A", one),
         ("e", 3, "F02", "t", "A", one), ("e", 4, "F02", None, "E", one), ("e", 5, "F02", None, "A", Decimal(0)), ("e", 6, "P01", None, "A", one),
         ("e", 7, "F99", None, "A", one)],
-        "event_id string, line_number int, result_code string, template_id string, actual_flag string, entered_dr decimal(18,2)")
+        "event_id string, line_number int, result_code string, template_id string, actual_flag string, entered_dr decimal(18,2)").withColumn("packet_id", F.lit(1))
     texts = spark.createDataFrame([("F02", "no budget"), ("F10", "over budget"), ("F06", "x"), ("P01", "x")], "result_code string, description string")
     got = posting.attach_funds_failures(lines, packets, texts, tables.load(spark, sf_small, tables.REF_VALUES)).collect()
     failed = [r for r in got if r.record_status == "E"]
-    assert len(got) == 7 and [r.detail_id for r in failed] == [1]
+    assert len(got) == 8 and [r.detail_id for r in failed] == [1]
     assert (failed[0].funds_check_code, failed[0].funds_check_message) == ("F02; F10", "no budget; over budget")
     assert failed[0].error_message.startswith("before; ")
 

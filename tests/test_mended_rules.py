@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallyspark import tables
-from tallyspark.operators import graphs, line_checks
+from tallyspark.operators import graphs, line_checks, lookups
 from tallyspark.plans import billing_cycle
 
 
@@ -23,13 +23,15 @@ def test_a_line_without_can_and_task_has_both_codes(spark, sf_small):
 
 
 def test_a_run_posts_its_validated_lines(spark, sf_small, scratch):
-    billing_cycle.run_billing_cycle(spark, tables.Tables(spark, sf_small), scratch).collect()
-    kept = billing_cycle.stage(spark, scratch, "posted", None)
-    periods = billing_cycle.stage(spark, scratch, "file_periods", None)
-    checked = billing_cycle.stage(spark, scratch, "with_offsets", None)
+    t = tables.Tables(spark, sf_small)
+    billing_cycle.run_billing_cycle(spark, t, scratch).collect()
+    folder = billing_cycle.run_folder(t, scratch, lookups.DEFAULT_AS_OF, None, None, None)
+    kept = billing_cycle.stage(spark, folder, "posted", None)
+    periods = billing_cycle.stage(spark, folder, "gate", None)
+    checked = billing_cycle.stage(spark, folder, "with_offsets", None)
     due = checked.filter("record_status = 'V'").join(periods.filter("posting_date IS NOT NULL"), "file_name", "left_semi").count()
     posted = kept.filter("record_status = 'P'")
     assert due == posted.count() > 0
-    archived = billing_cycle.stage(spark, scratch, "archive", None)
-    assert archived.count() == kept.count() and archived.filter("tier <> 'ARCHIVE'").count() == 0
+    archived = billing_cycle.stage(spark, folder, "archive", None)
+    assert archived.count() == kept.filter("record_status <> 'U'").count() and archived.filter("tier <> 'ARCHIVE'").count() == 0
     assert posted.filter("event_id IS NULL OR posting_date IS NULL OR period_name IS NULL").count() == 0
