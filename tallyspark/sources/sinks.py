@@ -20,11 +20,17 @@ def append_missing(rows: DataFrame, path: str, keys: list[str], partition_by: st
     """Append the rows whose ``keys`` the table in ``path`` doesn't have; returns how many.
 
     A write that stopped half-way is completed by repeating it.  Rows of one partition
-    value are gathered into few files; adaptive execution splits large values.
+    value are gathered into few files; adaptive execution splits large values.  A key
+    belongs to one partition, so only the partitions that ``rows`` fall into are read.
     """
     spark = rows.sparkSession
     if path_exists(spark, path):
-        there = spark.read.schema(rows.select(*keys).schema).parquet(path).select(*[F.col(k).alias(f"_there_{k}") for k in keys])
+        columns = list(dict.fromkeys([*keys, *([partition_by] if partition_by else [])]))
+        there = spark.read.schema(rows.select(*columns).schema).parquet(path)
+        if partition_by:
+            values = [r[0] for r in rows.select(partition_by).distinct().collect()]
+            there = there.filter(F.col(partition_by).isin([v for v in values if v is not None]) | (F.col(partition_by).isNull() & F.lit(None in values)))
+        there = there.select(*[F.col(k).alias(f"_there_{k}") for k in keys])
         rows = rows.join(there, [F.col(k).eqNullSafe(F.col(f"_there_{k}")) for k in keys], "left_anti")
     written = Observation()
     rows = rows.hint("rebalance", partition_by) if partition_by else rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import tables
 from tallyspark.operators import cards, posting
-from tallyspark.sources import archive, fixed_width, sinks, staging
+from tallyspark.sources import archive, fixed_width, sinks, snapshot, staging
 
 
 def test_a_repeated_append_completes_a_partial_one(spark, scratch):
@@ -61,16 +61,39 @@ def test_headers_follow_their_lines(spark, scratch):
     assert {tuple(r) for r in spark.read.parquet(out).collect()} == {("new", "N"), ("held", "U"), ("posted", "P"), ("mixed", "P")}
 
 
-def test_a_reset_removes_every_recoverable_change(spark, sf_small, scratch):
+def test_a_reset_changes_all_tables_once(spark, sf_small, scratch):
     t = tables.Tables(spark, sf_small)
-    recon = t.card_txns.select("transaction_id")
-    paths = [os.path.join(scratch, n) for n in ("txns", "changes", "history", "recon")]
-    reset = cards.write_reset(t.card_txns, t.card_changes, t.ref_values, recon, *paths)
-    txns, changes, history, left = (spark.read.parquet(p) for p in paths)
-    assert txns.count() == t.card_txns.count() and history.count() == reset.count() > 0
-    assert cards.recoverable_changes(changes, t.ref_values).count() == 0
-    gone = cards.recoverable_changes(t.card_changes, t.ref_values).select("transaction_id").distinct()
-    assert left.join(gone, "transaction_id", "left_semi").count() == 0 < left.count()
+    names = ["transactions", "changes", "reconciliation", "history"]
+    none = spark.createDataFrame([], "transaction_id long, action_date timestamp_ntz, action string, action_reason string")
+    before = [t.card_txns, t.card_changes, t.ref_values, t.card_txns.select("transaction_id"), none]
+    broken = none.unionByName(t.card_txns.select("transaction_id", F.raise_error(F.lit("disk lost")).cast("timestamp_ntz").alias("action_date"),
+                                                 F.lit("").alias("action"), F.lit("").alias("action_reason")))
+    assert cards.write_reset(*before[:4], broken, scratch) == snapshot.FAILED_KEPT_OLD and snapshot.current_version(spark, scratch) is None
+    for _ in range(2):
+        assert cards.write_reset(*before, scratch) == snapshot.PUBLISHED
+        after = snapshot.read_tables(spark, scratch, names)
+        assert after["transactions"].count() == t.card_txns.count()
+        assert after["history"].count() == cards.reset_failed_transactions(t.card_txns, t.card_changes, t.ref_values).count() > 0
+        assert cards.recoverable_changes(after["changes"], t.ref_values).count() == 0
+        gone = cards.recoverable_changes(t.card_changes, t.ref_values).select("transaction_id").distinct()
+        assert after["reconciliation"].join(gone, "transaction_id", "left_semi").count() == 0 < after["reconciliation"].count()
+        before = [after["transactions"], after["changes"], t.ref_values, after["reconciliation"], after["history"]]
+
+
+def test_tracking_rows_are_added_once_a_day(spark, sf_small, scratch):
+    t = tables.Tables(spark, sf_small)
+    rows, path = cards.card_error_tracking(t.card_changes, t.card_txns, t.ref_values), os.path.join(scratch, "tracking")
+    assert [cards.write_error_tracking(rows, path, day) for day in ("2024-06-15", "2024-06-15", "2024-06-16")] == [rows.count(), 0, rows.count()]
+
+
+def test_appends_read_only_the_partitions_they_touch(spark, scratch):
+    path = os.path.join(scratch, "archive")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, file string")
+    assert sinks.append_missing(rows, path, ["id"], "file") == 3
+    with open(next(os.path.join(d, f) for d, _, files in os.walk(path) for f in files if "file=b" in d and f.endswith(".parquet")), "wb") as damaged:
+        damaged.write(b"not readable")  # so that reading this partition would fail
+    more = spark.createDataFrame([(1, "a"), (3, None), (4, "a")], "id int, file string")
+    assert sinks.append_missing(more, path, ["id"], "file") == 1
 
 
 def test_selected_lines_move_with_the_headers_they_empty(spark, scratch):
