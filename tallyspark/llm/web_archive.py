@@ -55,10 +55,10 @@ def _base32(digest) -> str:
 
 
 def payload_digests(pages: DataFrame, chunk: int = CHUNK_BYTES) -> DataFrame:
-    """(page_id, payload_bytes, payload_digest) of each page's html in UTF-8; null counts as empty."""
+    """Size and SHA-1 (in base32, and in hex as `sha1`) of each page's html in UTF-8; null counts as empty."""
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names = [], []
+            sizes, names, hexes = [], [], []
             for html in batch["html"]:
                 digest, size = hashlib.sha1(), 0
                 for part in _chunks(html.as_buffer().to_pybytes() if html.is_valid else b"", chunk):
@@ -66,8 +66,10 @@ def payload_digests(pages: DataFrame, chunk: int = CHUNK_BYTES) -> DataFrame:
                     size += len(part)
                 sizes.append(size)
                 names.append(_base32(digest))
-            yield pa.record_batch({"page_id": batch["page_id"], "payload_bytes": pa.array(sizes, pa.int64()), "payload_digest": pa.array(names, pa.string())})
-    return pages.select("page_id", "html").mapInArrow(digests, "page_id long, payload_bytes long, payload_digest string")
+                hexes.append(digest.hexdigest())
+            yield pa.record_batch({"page_id": batch["page_id"], "payload_bytes": pa.array(sizes, pa.int64()), "payload_digest": pa.array(names, pa.string()),
+                                   "sha1": pa.array(hexes, pa.string())})
+    return pages.select("page_id", "html").mapInArrow(digests, "page_id long, payload_bytes long, payload_digest string, sha1 string")
 
 
 def _header(*fields: tuple[str, object]) -> str:
@@ -119,9 +121,8 @@ def write_archive(pages: DataFrame, path: str, least_shared: int = 0, chunk: int
     digests = stored(payload_digests(pages, chunk), "digests")
     last = digests.where(F.col("payload_bytes") >= least_shared).groupBy("payload_digest", "payload_bytes").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1")
     known = digests.distinct().join(last.drop("n"), ["payload_digest", "payload_bytes"], "left").withColumn("refers_to", F.when(F.col("last") != F.col("page_id"), F.col("last")))
-    # A page's row is found by id; rows that share an id differ in size or digest only if their payloads do.
-    rows = pages.withColumn("payload_bytes", F.coalesce(F.octet_length("html"), F.lit(0)).cast("long")).join(
-        known.select("page_id", "payload_bytes", "payload_digest", "refers_to"), ["page_id", "payload_bytes"])
+    # The digest finds the right row where pages share an id.
+    rows = pages.withColumn("sha1", F.sha1(F.coalesce("html", F.lit("")))).join(known.drop("last"), ["page_id", "sha1"])
     (rows.select("page_id", "url", "html", "payload_bytes", "payload_digest", "refers_to").mapInArrow(_records(chunk, date), "value string")
      .write.option("lineSep", BREAK).option("compression", "gzip").text(path))
 

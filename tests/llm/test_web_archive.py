@@ -32,6 +32,14 @@ def test_round_trip(spark, scratch):
             assert not raw or raw.startswith(b"WARC/1.1\r\n") and raw.endswith(b"\r\n\r\n")
 
 
+def test_pages_that_share_an_id(spark, scratch):
+    rows = [(1, "ab"), (1, "cd"), (1, "cd"), (2, "cd"), (None, "ab")]
+    pages = spark.createDataFrame([(i, "http://h/", t) for i, t in rows], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{scratch}/shared")
+    got = warc.page_records(warc.read_chunks(spark, f"{scratch}/shared")).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to or 0) for r in got) == [(1, "response", 0), (1, "revisit", 2), (1, "revisit", 2), (2, "response", 0)]
+
+
 def test_no_pages(spark, scratch):
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert warc.page_records(warc.read_chunks(spark, f"{scratch}/none")).collect() == []
