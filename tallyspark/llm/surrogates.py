@@ -13,6 +13,7 @@ become names of the same gender and script, card numbers keep a right check digi
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -262,7 +263,15 @@ def surrogate_collisions(replaced: DataFrame) -> DataFrame:
     return shared[0].union(shared[1])
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret in `spark.tallyspark.surrogateSecret`, or else a random one, of which nothing is kept.
+
+    Spark hides settings with `secret` in their name in its logs.  Only a secret of one's own
+    gives the same surrogates again in a later run.
+    """
+    return spark.conf.get("spark.tallyspark.surrogateSecret", None) or secrets.token_hex(32)
+
+
 def replace_personal_data_job(spark: SparkSession, root: str) -> DataFrame:
-    """All `documents` with surrogates in place of personal data; the key is `spark.tallyspark.surrogateKey`."""
-    key = spark.conf.get("spark.tallyspark.surrogateKey", "surrogates")
-    return replace_personal_data(load(spark, root, "documents"), key).withColumn("n_replaced", F.size("replaced"))
+    """All `documents` with surrogates in place of personal data."""
+    return replace_personal_data(load(spark, root, "documents"), session_key(spark)).withColumn("n_replaced", F.size("replaced"))
