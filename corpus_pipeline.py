@@ -15,7 +15,7 @@ from tallyspark.llm.decontamination import find_benchmark_passages, without_word
 from tallyspark.llm.near_duplicates import near_duplicates
 from tallyspark.llm.source_mixing import mix_sources
 from tallyspark.llm.storage import stored
-from tallyspark.llm.surrogates import replace_personal_data
+from tallyspark.llm.surrogates import replace_personal_data, session_key
 from tallyspark.llm.toxicity import learn_toxicity
 from tallyspark.tables import load
 
@@ -27,7 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies, and one of rows equal in id and text."""
+    docs = _once(docs)
     return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
 
 
@@ -42,8 +43,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data; the key is `spark.tallyspark.surrogateKey`."""
-    key = spark.conf.get("spark.tallyspark.surrogateKey", "surrogates")
+    """Put surrogates in place of personal data."""
+    key = session_key(spark)
     return _counted(_apart(docs, lambda own: replace_personal_data(own, key)))
 
 
@@ -54,6 +55,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return own.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*own.columns, F.col("taken_copies").alias("copies"))
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """One row of those that share an id, or have none, and share a text; only such rows are moved."""
+    repeated = stored(docs.groupBy(F.col("doc_id").alias("same_id"), F.xxhash64("text").alias("same_text")).count().where("count > 1"), "repeated-rows")
+    if repeated.isEmpty():
+        return docs
+    own = docs.toDF(*[c if c in ("doc_id", "text") else f"own_column_{i}" for i, c in enumerate(docs.columns)])
+    same = F.col("doc_id").eqNullSafe(F.col("same_id")) & (F.xxhash64("text") == F.col("same_text"))
+    kept = own.join(repeated, same, "left_anti").unionByName(own.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return stored(kept.toDF(*docs.columns), "single-rows")
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
