@@ -40,3 +40,15 @@ def test_extra_columns_and_rows_without_an_id_come_through(spark, sf_small):
         assert docs.where(" OR ".join(f"{c} <> 'own'" for c in extra)).count() == 0 < docs.count()
         if name != "source mixing":
             assert docs.where("doc_id IS NULL").count() == 1, name
+
+
+def test_equal_rows_count_once_and_no_rows_stay_none(spark, sf_small):
+    whole = load(spark, sf_small, "documents")
+    text = "Plain words that no other text has, in rows that are there twice."
+    ids = spark.createDataFrame([(-5,), (-5,), (None,), (None,)], "new_id long")
+    twice = whole.limit(1).crossJoin(ids).withColumns({"doc_id": F.col("new_id"), "text": F.lit(text)}).drop("new_id")
+    docs = corpus_pipeline.stored(whole.limit(30).unionByName(twice.where("doc_id IS NULL")).unionByName(twice.where("doc_id = -5").withColumn("text", F.lit(text * 3))), "documents")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, sf_small)
+    assert kept.columns == docs.columns and kept.where("doc_id IS NULL").count() == kept.where("doc_id = -5").count() == 1
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, whole.limit(0), sf_small).count() == 0
