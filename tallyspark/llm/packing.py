@@ -32,7 +32,7 @@ END_ID = 1
 #: Bytes of text that are worked on at a time.
 TEXT_BYTES = 1 << 22
 #: A worker forgets the ids of known strings beyond this number.
-KNOWN_STRINGS = 1 << 19
+KNOWN_STRINGS = 1 << 20
 #: Pieces of one length that a task puts in order.
 RANKED_ROWS = 1 << 17
 
@@ -67,6 +67,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # names of control tokens in a text are text
