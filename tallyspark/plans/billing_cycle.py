@@ -134,8 +134,9 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
     # Found while the lines are new: posting needs the periods after statuses have changed.
     gate = stage(spark, run_dir, "gate", lambda: line_checks.gate_batches(work, t.fiscal_periods, t.ref_values, as_of))
 
+    gated = stage(spark, run_dir, "gated", lambda: hold_back(work, gate))
+
     def checked_lines() -> DataFrame:
-        gated = hold_back(work, gate)
         v = line_checks.validate_lines(gated.filter("record_status = 'N'"), t.project_tasks, t.ref_values, t.fiscal_periods, as_of)
         v = v.withColumn("record_status", F.when(F.col("record_status") == "V", "N").otherwise(F.col("record_status")))
         return v.select(*ledger.columns).unionByName(gated.filter("record_status <> 'N'"))
@@ -145,7 +146,8 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
     # Each file sees the ledger and itself, so the files of a run don't fund each other.
     totals = stage(spark, run_dir, "balance_totals", lambda: balances.file_totals(history.unionByName(others), lines))
 
-    def balance_checked() -> DataFrame:
+    # Later checks read the lines several times; with the failures written, none repeats the rules.
+    def broken_rules() -> DataFrame:
         rules = [
             balances.check_obligation_exists(lines, t.ref_values, t.fiscal_periods, totals),
             balances.check_obligation_balance(lines, t.ref_values, totals),
@@ -157,14 +159,24 @@ def run_billing_cycle(spark: SparkSession, t: tables.Tables, run_dir: str, as_of
         ]
         found = reduce(DataFrame.unionByName, [r.filter(F.col("code").isNotNull()).select("detail_id", F.lit(order).alias("_o"), "code")
                                                for order, r in enumerate(rules)])
-        out = fail_lines(lines, found.groupBy("detail_id").agg(F.min_by("code", "_o").alias("code")))
-        out = validate.cascade_document_errors(out)
-        out = fail_lines(out, balances.check_document_balanced(out))
+        return found.groupBy("detail_id").agg(F.min_by("code", "_o").alias("code"))
+
+    failures = stage(spark, run_dir, "rule_failures", broken_rules)
+
+    def document_checked() -> DataFrame:
+        out = validate.cascade_document_errors(fail_lines(lines, failures))
+        return fail_lines(out, balances.check_document_balanced(out))
+
+    documents = stage(spark, run_dir, "document_checks", document_checked)
+
+    def funded() -> DataFrame:
+        out = documents
         if budgets is not None:
-            out = validate.cascade_document_errors(fail_lines(out, line_checks.check_funds(out, budgets)))
+            overspent = stage(spark, run_dir, "funds_failures", lambda: line_checks.check_funds(documents, budgets).filter("code IS NOT NULL").select("detail_id", "code"))
+            out = validate.cascade_document_errors(fail_lines(documents, overspent))
         return out.withColumn("record_status", F.when(F.col("record_status") == "N", "V").otherwise(F.col("record_status"))).select(*ledger.columns)
 
-    checked = stage(spark, run_dir, "balance_checks", balance_checked)
+    checked = stage(spark, run_dir, "checked", funded)
 
     offsets = stage(spark, run_dir, "offsets", lambda: posting.generate_offset_reversals(
         history.unionByName(others).unionByName(checked), t.ref_values)
