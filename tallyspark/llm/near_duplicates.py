@@ -30,10 +30,12 @@ from tallyspark.tables import load
 SIMILAR_PERCENT = 75
 #: A pair at the threshold shares no bucket with a chance of 7e-8.
 BANDS, BAND_ROWS = 30, 3
-#: Minima in a signature, and how many must agree: 3.6 standard deviations below the threshold.
-SIGNATURE, ALIKE = 384, 0.67
+#: Minima in a signature, and the share that must agree.  A pair at the threshold falls below it with a chance under 1e-9.
+SIGNATURE, ALIKE = 384, 0.6
 #: Members of a bucket that are compared in one go.
 BLOCK = 2048
+#: Pairs of one document that are joined with its set in one task, about.
+PAIRS = 256
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,9 +73,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (u, v) whose full sets are similar enough."""
+    """Pairs (u, v) whose full sets are similar enough.
+
+    `part` splits the pairs of one u, so that a large group meets copies of its set in many tasks.
+    """
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "uv")
-    both = pairs.join(left, "u").join(right, "v").withColumn("common", F.size(F.array_intersect("u_set", "v_set")))
+    parts = pairs.select("u", "part").distinct().join(left, "u")
+    both = pairs.join(parts, ["u", "part"]).join(right, "v").withColumn("common", F.size(F.array_intersect("u_set", "v_set")))
     return both.where(100 * F.col("common") >= SIMILAR_PERCENT * (F.size("u_set") + F.size("v_set") - F.col("common"))).select("u", "v")
 
 
@@ -125,7 +131,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                   .join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                   .mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
-    to_head = stored(_linked(members.where("id <> head").select(F.col("head").alias("u"), F.col("id").alias("v")).distinct(), sets), "links")
+    heads = members.where("id <> head").groupBy(F.col("head").alias("u"), F.col("id").alias("v")).agg(F.max("size").alias("size"))
+    part = F.pmod(F.xxhash64("v"), F.ceil(F.col("size") / PAIRS))
+    to_head = stored(_linked(heads.select("u", "v", part.alias("part")), sets), "links")
 
     near = to_head.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("near"))
     told = members.join(near, "id", "left").withColumn("near", F.coalesce("near", "id"))
@@ -139,6 +147,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .withColumn("bin", F.pmod(F.xxhash64("bucket", "unit"), F.lit(max(64, members.count() // 4096)))))
     likely = (units.select("bin", "bucket", "unit", "id", "near", "block", "sign", "buckets").groupBy("bin")
               .applyInArrow(_likely, "u long, v long").distinct())
+    likely = likely.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(16)))
     links = to_head.union(_linked(likely, sets)).union(copies.select("first", "doc_id"))
     found = connected_components(links)
     own = F.coalesce("component", "doc_id")

@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm.sequences import RangeHash, row_slices, strings
 
 BLOCK_BYTES = 8 << 20
+#: Windows whose anchors are picked in one go.
+PIECE = 1 << 20
 #: Orders a missing document id before all others.
 NO_ID = -(1 << 63)
 
@@ -75,16 +77,21 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
-def pick_anchors(rank: np.ndarray, margin: int, reach: int, length: int) -> np.ndarray:
-    """For each window of `length` units, where from `margin` on the rank is least (first if tied)."""
-    if len(rank) < length:
-        return np.zeros(0, np.int64)
+def pick_anchors(rank: np.ndarray, margin: int, reach: int, length: int, piece: int = PIECE) -> np.ndarray:
+    """For each window of `length` units, where from `margin` on the rank is least (first if tied).
+
+    Windows are taken `piece` at a time, so that a place within a piece fits beside the rank.
+    """
+    count = max(0, len(rank) - length + 1)
     low = np.uint64((1 << 28) - 1)
-    if len(rank) > int(low):
-        raise ValueError("a text of over 268 million units can't be searched")
-    tagged = (rank & ~low) | np.arange(len(rank), dtype=np.uint64)
-    best = sliding_min(tagged[margin:], reach)[:len(rank) - length + 1]
-    return (best & low).astype(np.int64)
+    place = np.arange(min(piece, count) + reach - 1, dtype=np.uint64)
+    out = np.empty(count, np.int64)
+    for lo in range(0, count, piece):
+        hi = min(lo + piece, count)
+        tagged = rank[lo + margin:hi + margin + reach - 1] & ~low
+        tagged |= place[:len(tagged)]
+        out[lo:hi] = (sliding_min(tagged, reach) & low).astype(np.int64) + lo + margin
+    return out
 
 
 def keyed(units: Units, length: int, width: int, first, n, row, origin, part) -> Items:
@@ -233,10 +240,11 @@ def _cleaned(scheme, keep_first: bool, kind: pa.DataType) -> Callable[[pa.Table,
     return cleaned
 
 
-def in_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
-    """Deal documents into blocks of about `size` bytes of text, by a hash of their id."""
+def in_blocks(docs: DataFrame, size: int) -> DataFrame:
+    """Deal documents into blocks of about `size` bytes of text, by a hash of their id, or of the text without one."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(total // size + 1)).cast("int").alias("block"),
+    dealt = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    return docs.select(F.pmod(dealt, F.lit(total // size + 1)).cast("int").alias("block"),
                        F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
@@ -256,10 +264,11 @@ def remove_repeats(docs: DataFrame, scheme, keep_first: bool, binary: bool = Fal
     start) stays.  Windows are judged on the input.  Returns doc_id, n_units,
     n_removed, n_spans (runs removed) and kept, one row for each input row.  A
     null text counts as empty.  Rows that share an id count as different texts,
-    but a window at the same place in both isn't later than itself.
+    but a window at the same place in both isn't later than itself.  A task holds one
+    text whole, with arrays of about 80 bytes for each of its bytes.
     """
     kind = pa.binary() if binary else pa.string()
-    texts = in_blocks(docs).groupBy("block")
+    texts = in_blocks(docs, BLOCK_BYTES).groupBy("block")
     answers = _over_corpus(texts.applyInArrow(_cores(scheme), FOUND), 0)
     for depth in range(1, len(scheme.widths)):
         refined = texts.cogroup(answers.groupBy("block")).applyInArrow(_refined(scheme, depth), FOUND)

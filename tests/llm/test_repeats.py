@@ -4,7 +4,10 @@ import random
 import re
 from collections import defaultdict
 
-from tallyspark.llm import recompression, suffix_order
+import numpy as np
+import pytest
+
+from tallyspark.llm import recompression, repeats, suffix_order
 
 
 def covered(sequences, length, keep_first):
@@ -42,7 +45,12 @@ def made_up_texts():
     return [(3 * i % 171, t) for i, t in enumerate(texts)]
 
 
-def test_repeated_passages_match_a_full_search(make_docs):
+@pytest.fixture(params=[repeats.BLOCK_BYTES, 9000], ids=["one block", "many blocks"])
+def blocks(request, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", request.param)
+
+
+def test_repeated_passages_match_a_full_search(make_docs, blocks):
     rows = made_up_texts()
     words = [(i, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in rows]
     gone = covered(words, 20, keep_first=True)
@@ -52,7 +60,7 @@ def test_repeated_passages_match_a_full_search(make_docs):
     assert sum(r.n_removed for r in got) > 1000
 
 
-def test_repeated_strings_match_a_full_search(make_docs):
+def test_repeated_strings_match_a_full_search(make_docs, blocks):
     rows = made_up_texts()
     raw = [(i, (t or "").encode()) for i, t in rows]
     for length in (400, 64):
@@ -63,6 +71,15 @@ def test_repeated_strings_match_a_full_search(make_docs):
         assert sorted((r.doc_id, r.n_units, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == expected
 
 
+def test_anchors_of_a_long_text_are_picked_piece_by_piece():
+    rank = np.random.default_rng(5).integers(0, 40, 500, dtype=np.uint64) << np.uint64(40)
+    for margin, reach, length in ((5, 11, 20), (0, 50, 100)):
+        expected = [i + margin + int(np.argmin(rank[i + margin:i + margin + reach])) for i in range(len(rank) - length + 1)]
+        for piece in (1, 7, 64, repeats.PIECE):
+            assert repeats.pick_anchors(rank, margin, reach, length, piece).tolist() == expected
+    assert not len(repeats.pick_anchors(rank[:19], 5, 11, 20))
+
+
 def test_no_rows_and_missing_ids(make_docs):
     assert recompression.remove_repeated_passages(make_docs([])).collect() == []
     text = " ".join(f"w{i}" for i in range(30))
