@@ -10,7 +10,7 @@ agree on all minima of a band share a bucket.
    full sets where the signatures agree well enough.
 
 Buckets travel in blocks of bounded size; pairs are compared inside tasks, and only
-likely ones leave them.
+links that join two groups leave them.
 """
 
 from __future__ import annotations
@@ -83,29 +83,48 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= SIMILAR_PERCENT * (F.size("u_set") + F.size("v_set") - F.col("common"))).select("u", "v")
 
 
-def _likely(members: pa.Table) -> pa.Table:
-    """Pairs that some bucket holds apart though their signatures are alike; each in its first bucket only."""
+def _alike(shingles: np.ndarray, rows: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Those of the other sets that are similar enough to set i."""
+    own, found = shingles[rows[i]:rows[i + 1]], []
+    for lo in range(0, len(others), 256):
+        part = others[lo:lo + 256]
+        sizes = rows[part + 1] - rows[part]
+        values = np.concatenate([shingles[rows[j]:rows[j + 1]] for j in part])
+        there = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+        common = np.add.reduceat(there.astype(np.int64), np.cumsum(sizes) - sizes)
+        found.append(part[100 * common >= SIMILAR_PERCENT * (len(own) + sizes - common)])
+    return np.concatenate(found) if found else others
+
+
+def _links(members: pa.Table) -> pa.Table:
+    """Links between members of a bucket that nothing joined so far; each pair is compared in its first bucket only."""
     members = members.sort_by([("bucket", "ascending"), ("unit", "ascending"), ("id", "ascending")])
     bucket, unit, ids, near, block = (members[c].to_numpy() for c in ("bucket", "unit", "id", "near", "block"))
     signs = np.frombuffer(b"".join(members["sign"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
     # Whole keys say which buckets a pair shares: bytes of minima may agree where the minima don't.
     keys = members["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    sets = members["shingles"].combine_chunks()
+    shingles, rows = sets.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy(), dtype=np.int64)])
     edges = np.flatnonzero((bucket[1:] != bucket[:-1]) | (unit[1:] != unit[:-1])) + 1
     us, vs = [], []
     for lo, hi in zip([0, *edges], [*edges, len(ids)]):
         band = int(bucket[lo]) & 31
         across = block[lo:hi].min() != block[lo:hi].max()
+        group = near[lo:hi].copy()
         for i in range(lo, hi - 1):
-            rest = np.flatnonzero(near[i + 1:hi] != near[i]) + i + 1
+            rest = np.flatnonzero(group[i + 1 - lo:] != group[i - lo]) + i + 1
             if across:  # pairs within a block have a unit of their own
                 rest = rest[block[rest] != block[i]]
             if not len(rest):
                 continue
             rest = rest[np.count_nonzero(signs[rest] == signs[i], axis=1) >= ALIKE * SIGNATURE]
-            earlier = (keys[rest, :band] == keys[i, :band]).any(axis=1)
-            vs.append(ids[rest[~earlier]])
-            us.append(np.full(len(vs[-1]), ids[i]))
-    return pa.table({"u": np.concatenate(us) if us else np.zeros(0, np.int64), "v": np.concatenate(vs) if vs else np.zeros(0, np.int64)})
+            rest = rest[~(keys[rest, :band] == keys[i, :band]).any(axis=1)]
+            for j in _alike(shingles, rows, i, rest):
+                if group[j - lo] != group[i - lo]:
+                    group[group == group[j - lo]] = group[i - lo]
+                    us.append(ids[i])
+                    vs.append(ids[j])
+    return pa.table({"u": np.array(us, np.int64), "v": np.array(vs, np.int64)})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -144,11 +163,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("unit", F.least(mine, other) * blocks + F.greatest(mine, other))
              .join(apart.select(F.col("doc_id").alias("id"), "sign", "buckets"), "id")
+             .join(sets.where("size(shingles) > 0"), "id")
              .withColumn("bin", F.pmod(F.xxhash64("bucket", "unit"), F.lit(max(64, members.count() // 4096)))))
-    likely = (units.select("bin", "bucket", "unit", "id", "near", "block", "sign", "buckets").groupBy("bin")
-              .applyInArrow(_likely, "u long, v long").distinct())
-    likely = likely.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(16)))
-    links = to_head.union(_linked(likely, sets)).union(copies.select("first", "doc_id"))
+    others = (units.select("bin", "bucket", "unit", "id", "near", "block", "sign", "buckets", "shingles").groupBy("bin")
+              .applyInArrow(_links, "u long, v long"))
+    links = to_head.union(others).union(copies.select("first", "doc_id"))
     found = connected_components(links)
     own = F.coalesce("component", "doc_id")
     return features.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -59,8 +59,9 @@ def test_pairs_are_compared_in_the_first_bucket_they_share():
     pairs = {}
     for band in (4, 9):
         members = pa.table({"bucket": [int(keys[0, band])] * 2, "unit": [0, 0], "id": [1, 2], "near": [1, 2], "block": [0, 0],
-                            "sign": [bytes(near_duplicates.SIGNATURE)] * 2, "buckets": keys.tolist()})
-        pairs[band] = near_duplicates._likely(members).to_pylist()
+                            "sign": [bytes(near_duplicates.SIGNATURE)] * 2, "buckets": keys.tolist(),
+                            "shingles": pa.array([[3, 5, 8, 9], [3, 5, 8]], pa.list_(pa.int64()))})
+        pairs[band] = near_duplicates._links(members).to_pylist()
     assert pairs == {4: [{"u": 1, "v": 2}], 9: []}
 
 
