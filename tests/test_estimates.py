@@ -1,5 +1,6 @@
 """Estimates against exact answers, document families against a union-find, and model outputs."""
 
+import math
 import os
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyspark import tables
 from tallyspark.operators import estimates, graphs, models
 
+from billing_tables import line, rows
 from helpers import duck_connection
 
 
@@ -97,6 +99,27 @@ def test_line_scores_are_probabilities_and_repeatable(spark, sf_small):
     assert all(abs(again[r.detail_id] - r.score) < 1e-9 for r in rows)
 
 
+def _made_ledger(spark, root):
+    # Made-up lines: 1 and 5 are copies in different files, 3 and 4 copies without a document or code.
+    blank = dict(document_ref=None, tcode=None, tier="ARCHIVE")
+    return rows(spark, root, tables.LEDGER_LINES, [
+        line(1, "A", 10, tier="ARCHIVE", record_status="R"), line(2, "A", 20, tcode="181"), line(3, None, 5, **blank), line(4, None, 5, **blank),
+        line(5, "A", 10, file_name="other")])
+
+
+def test_group_counts_of_lines(spark, sf_small):
+    found = models.group_features(_made_ledger(spark, sf_small))
+    got = {r.detail_id: (round(math.expm1(r.log_doc_lines)), r.doc_tcodes, r.doc_classes, round(math.expm1(r.log_file_lines)), r.copies) for r in found.collect()}
+    assert got == {1: (2, 2, 1, 4, 2), 2: (2, 2, 1, 4, 1), 3: (2, 0, 1, 4, 2), 4: (2, 0, 1, 4, 2), 5: (1, 1, 1, 1, 2)}
+
+
+def test_scoring_does_not_repeat_the_group_counts(spark, sf_small):
+    scores = models.line_error_model(_made_ledger(spark, sf_small))
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert {r.detail_id for r in scores.collect()} == {2, 5}
+
+
 def test_card_labels_cover_every_message(spark, sf_mid):
     t = tables.Tables(spark, sf_mid)
     out = models.card_error_label_model(t.card_changes, t.ref_values)
